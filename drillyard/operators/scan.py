@@ -27,6 +27,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from drillyard.session import ensure_checkpoint_dir
+
 CHUNK = "__chunk"
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -39,9 +41,19 @@ def default_chunks(spark: SparkSession) -> int:
 
 
 def _chunked(df: DataFrame, cols: Sequence[str], chunks: int) -> DataFrame:
-    return df.repartitionByRange(chunks, *[F.col(c).asc_nulls_first() for c in cols]).withColumn(
+    """Rows cut into range chunks, with the chunk number in ``__chunk``.
+
+    Range bounds come from a sample of the input, and adaptive execution may
+    deliver the input with different partitioning to different branches of a
+    plan, so two evaluations could disagree on chunk numbers. The chunked rows
+    are therefore checkpointed (to the shared checkpoint folder) once, and
+    every branch reads the same chunk numbers.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    staged = df.repartitionByRange(chunks, *[F.col(c).asc_nulls_first() for c in cols]).withColumn(
         CHUNK, F.spark_partition_id()
     )
+    return staged.checkpoint(eager=True)
 
 
 def _combine(fn: str, carry: Column, local: Column) -> Column:

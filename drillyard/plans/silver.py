@@ -36,6 +36,7 @@ from drillyard.operators.grading import (
     score_with_fallback,
 )
 from drillyard.operators.joins import skew_split_join
+from drillyard.operators.metrics import rounded_ratio
 from drillyard.operators.scan import running
 from drillyard.plans import rules
 
@@ -319,10 +320,7 @@ def attendance_rate(attendance: DataFrame) -> DataFrame:
         F.count_if(F.col("attendance_status") == "Present").alias("present_rows"),
         F.count(F.lit(1)).alias("total_rows"),
     )
-    rate = F.round(
-        F.col("present_rows").cast("decimal(20,0)") / F.col("total_rows").cast("decimal(20,0)"), 4
-    ).cast("decimal(10,4)")
-    return agg.withColumn("att_rate", rate)
+    return agg.withColumn("att_rate", rounded_ratio("present_rows", "total_rows", 4, precision=10))
 
 
 def certificate_score_rank(repaired: DataFrame, rates: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from datetime import datetime
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drillyard.operators.joins import detect_hot_keys
 from drillyard.plans import gold, silver
@@ -89,9 +90,10 @@ class CadetWarehouse:
     def hot_cadets(self) -> list[tuple]:
         """Cadet ids holding a large share of attendance (for example a
         placeholder roll-call account); their joins go through a broadcast."""
-        from pyspark.sql import functions as F
-
-        ids = self.feeds["attendance"].select(F.trim("dli_number").alias("dli_number"))
+        if "attendance" in self.feeds:
+            ids = self.feeds["attendance"].select(F.trim("dli_number").alias("dli_number"))
+        else:
+            ids = self.attendance.select("dli_number")
         return detect_hot_keys(ids, ["dli_number"])
 
     @table
