@@ -17,6 +17,7 @@ from drillyard.operators.graph import connected_components
 from drillyard.plans import feed_checks, gold, pipeline, reports, silver
 from drillyard.plans.warehouse import CadetWarehouse, run_time
 from drillyard.session import new_run_dir, shared_dir
+from drillyard.streaming import feeds as streams
 
 _WAREHOUSES: dict[tuple, CadetWarehouse] = {}
 
@@ -338,3 +339,31 @@ def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.run_warehouse(spark, source_dir, _root(spark))
+
+
+# ---- streaming ----------------------------------------------------------------
+
+
+def unit_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The unit feed read as a stream and upserted into the cleaned unit table."""
+    return streams.run_unit_upsert(spark, f"{source_dir}/ncc_unit.parquet", new_run_dir(spark, "streams"))
+
+
+def attendance_stream_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The attendance feed read as a stream into the keyed cleaned table."""
+    unit = warehouse(spark, source_dir).ncc_unit
+    return streams.attendance_stream_silver(spark, f"{source_dir}/attendance.parquet", unit, new_run_dir(spark, "streams"))
+
+
+def attendance_stream_cadet_year_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cadet and year attendance counts maintained from the stream."""
+    unit = warehouse(spark, source_dir).ncc_unit
+    return streams.attendance_stream_cadet_year_counts(
+        spark, f"{source_dir}/attendance.parquet", unit, new_run_dir(spark, "streams")
+    )
+
+
+def rank_stream_current_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rank per cadet maintained from the rank feed read as a stream."""
+    unit = warehouse(spark, source_dir).ncc_unit
+    return streams.rank_stream_current_rank(spark, f"{source_dir}/rank_details.parquet", unit, new_run_dir(spark, "streams"))

@@ -19,8 +19,12 @@ from drillyard.operators.scan import next_value, running
 from drillyard.plans import rules
 from drillyard.plans.gold import current_rank, is_active
 
-PRESENT = F.col("attendance_status") == "Present"
-ABSENT = F.col("attendance_status") == "Absent"
+def _present():
+    return F.col("attendance_status") == "Present"
+
+
+def _absent():
+    return F.col("attendance_status") == "Absent"
 
 
 def _passed(grade: str = "grade"):
@@ -42,8 +46,8 @@ def cadet_year_attendance_percentage(attendance: DataFrame) -> DataFrame:
     Present marks per parade day as a percentage (two decimals, uncapped)."""
     agg = attendance.groupBy("dli_number", F.year("parade_date").alias("year")).agg(
         F.count_distinct("parade_date").alias("total_parades"),
-        F.count_if(PRESENT).alias("present_count"),
-        F.count_if(ABSENT).alias("absent_count"),
+        F.count_if(_present()).alias("present_count"),
+        F.count_if(_absent()).alias("absent_count"),
     )
     return agg.withColumn(
         "attendance_percentage",
@@ -83,7 +87,7 @@ def absence_streaks(attendance: DataFrame) -> DataFrame:
     Absent rows, which turns runs into ordinary groups.
     """
     marks = attendance.select(
-        "dli_number", "parade_date", "attendance_id", ABSENT.cast("int").alias("__absent")
+        "dli_number", "parade_date", "attendance_id", _absent().cast("int").alias("__absent")
     )
     pos = running(
         marks,
@@ -120,7 +124,7 @@ def attendance_percentage_anomalies(attendance: DataFrame) -> DataFrame:
     """Cadet-years with more Present rows than distinct parade days, with the
     exact percentage and the busiest day's number of marks."""
     days = attendance.groupBy("dli_number", "parade_date").agg(
-        F.count(F.lit(1)).alias("__marks"), F.count_if(PRESENT).alias("__present")
+        F.count(F.lit(1)).alias("__marks"), F.count_if(_present()).alias("__present")
     )
     years = days.groupBy("dli_number", F.year("parade_date").alias("year")).agg(
         F.count(F.lit(1)).alias("total_parades"),
@@ -139,7 +143,7 @@ def _cadet_period_marks(attendance: DataFrame, period) -> DataFrame:
     and excused counts (one row per cadet-period)."""
     return attendance.groupBy("dli_number", period.alias("period")).agg(
         F.count(F.lit(1)).alias("marks"),
-        F.count_if(PRESENT).alias("present_marks"),
+        F.count_if(_present()).alias("present_marks"),
         F.count_if(F.col("late") == "Yes").alias("late_marks"),
         F.count_if(F.col("excused") == "Yes").alias("excused_marks"),
     )
@@ -175,7 +179,7 @@ def attendance_by_weekday(attendance: DataFrame) -> DataFrame:
     return attendance.groupBy(F.dayofweek("parade_date").alias("day_of_week")).agg(
         F.first(F.date_format("parade_date", "EEEE")).alias("day_name"),
         F.count(F.lit(1)).alias("marks"),
-        F.count_if(PRESENT).alias("present_marks"),
+        F.count_if(_present()).alias("present_marks"),
     ).withColumn("present_share", share("present_marks", "marks"))
 
 
@@ -266,7 +270,7 @@ def cadet_activity_counts(
     """Per registered cadet: cleaned attendance marks, Present marks, camps,
     rank rows and certificate rows (0 when none)."""
     att = attendance.groupBy("dli_number").agg(
-        F.count(F.lit(1)).alias("attendance_records"), F.count_if(PRESENT).alias("present_records")
+        F.count(F.lit(1)).alias("attendance_records"), F.count_if(_present()).alias("present_records")
     )
     cmp = camps.groupBy("dli_number").agg(F.count(F.lit(1)).alias("camp_count"))
     rnk = ranks.groupBy("dli_number").agg(F.count(F.lit(1)).alias("rank_count"))

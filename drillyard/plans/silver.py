@@ -218,7 +218,12 @@ def rank_candidates(raw: DataFrame, unit: DataFrame) -> DataFrame:
     """Surviving rank rows of enrolled cadets with conformed codes, early dates
     moved up to the joining date (NULL dates stay NULL) and their level: the
     input of the promotion-only rule."""
-    s = rank_survivors(raw).select(
+    return rank_candidates_from_survivors(rank_survivors(raw), unit)
+
+
+def rank_candidates_from_survivors(survivors: DataFrame, unit: DataFrame) -> DataFrame:
+    """As ``rank_candidates``, from already deduplicated raw rank rows."""
+    s = survivors.select(
         F.col(KEY).alias("rank_id"),
         trimmed("dli_number").alias("dli_number"),
         map_synonyms("rank_name", rules.RANK_NAME, fallback="upper").alias("rank_name"),
