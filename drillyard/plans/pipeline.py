@@ -100,8 +100,7 @@ def load_raw(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str, run
 def load_cleaned(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, run_id: str, run_ts: datetime) -> dict[str, DataFrame]:
     """Clean the raw layer, check every key is non-NULL and unique, publish."""
     folder = _layer_folder(root, run_id, "cleaned")
-    w = CadetWarehouse(spark, dict(raw), run_ts, store=f"{root}/runs/{run_id}/work")
-    written = _write_layer(spark, w.cleaned(), folder)
+    written = CadetWarehouse(spark, dict(raw), run_ts, store=folder).cleaned()
     checks = []
     for name, key in CLEANED_KEYS.items():
         checks += [check_unique(written[name], [key]), check_not_null(written[name], [key])]
@@ -124,7 +123,7 @@ def load_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], root: str,
     """Build the star schema from the cleaned layer, check first-column keys
     and cadet references, publish."""
     folder = _layer_folder(root, run_id, "star")
-    written = _write_layer(spark, star_tables(spark, cleaned, run_ts, f"{root}/runs/{run_id}/star_work"), folder)
+    written = star_tables(spark, cleaned, run_ts, store=folder)
     checks = []
     for name, df in written.items():
         checks += [check_unique(df, [df.columns[0]]), check_not_null(df, [df.columns[0]])]

@@ -40,6 +40,16 @@ def run_time(spark: SparkSession, run_ts: datetime | None = None) -> datetime:
     return DEFAULT_RUN_TS
 
 
+# Tables of the cleaned and star layers; other tables a warehouse writes are
+# intermediate results and go to the store's ``_work`` folder.
+LAYER_TABLES = {
+    "registration", "ncc_unit", "attendance", "camp_details", "certificate_results", "rank_details",
+    "dim_cadet", "dim_rank", "dim_certificate", "dim_camp", "dim_date", "fct_attendance",
+    "fct_camp_participation", "fct_rank_assignment", "fct_certificate_achievement",
+    "agg_cadet_annual_metrics", "agg_unit_summary",
+}
+
+
 def table(build):
     """Memoize a table of the warehouse and, when the warehouse has a
     ``store`` folder, write it there once as Parquet and read it back.
@@ -53,7 +63,8 @@ def table(build):
     def wrapper(self):
         df = build(self)
         if self.store is not None:
-            path = f"{self.store}/{build.__name__}"
+            name = build.__name__
+            path = f"{self.store}/{name}" if name in LAYER_TABLES else f"{self.store}/_work/{name}"
             df.write.mode("overwrite").parquet(path)
             df = self.spark.read.parquet(path)
         return df

@@ -19,11 +19,23 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "drillyard") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "drillyard",
+    checkpoint_dir: str | None = None,
+    driver_memory: str | None = None,
+) -> SparkSession:
     """A session with the settings the warehouse expects: UTC session time
-    zone, adaptive execution (with skew-join splitting) and no web UI."""
+    zone, adaptive execution (with skew-join splitting) and no web UI.
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the shared folder."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -45,7 +57,7 @@ def shared_dir(spark: SparkSession) -> str:
     Local sessions without the setting get a new folder, which is also
     registered as the checkpoint folder so ``DataFrame.checkpoint`` works.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
@@ -53,9 +65,8 @@ def shared_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a shared folder that every executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="drillyard-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -63,7 +74,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
