@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,11 +80,22 @@ def publish(spark: SparkSession, root: str, layer: str, run_id: str, written: Ma
         spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
         spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
     marker = spark.createDataFrame(
-        [(layer, run_id, datetime.utcnow())], "layer string, run_id string, published_at timestamp"
+        [(layer, run_id, datetime.now(timezone.utc).replace(tzinfo=None))], "layer string, run_id string, published_at timestamp"
     )
     marker.write.mode("append").parquet(f"{root}/_published")
 
 
+def validate_and_publish(
+    spark: SparkSession, root: str, layer: str, run_id: str, folder: str, written: Mapping[str, DataFrame], checks
+) -> None:
+    """Publish the written tables of a layer only if every check is empty;
+    otherwise raise and leave the previously published tables in place."""
+    bad = violation_count(checks)
+    if bad:
+        raise ValidationError(f"{layer} layer has {bad} violations; nothing published")
+    publish(spark, root, layer, run_id, {n: f"{folder}/{n}" for n in written})
+
+
 def _layer_folder(root: str, run_id: str, layer: str) -> str:
     return f"{root}/runs/{run_id}/{layer}"
 
@@ -104,10 +115,7 @@ def load_cleaned(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, r
     checks = []
     for name, key in CLEANED_KEYS.items():
         checks += [check_unique(written[name], [key]), check_not_null(written[name], [key])]
-    bad = violation_count(checks)
-    if bad:
-        raise ValidationError(f"cleaned layer has {bad} key violations; nothing published")
-    publish(spark, root, "cleaned", run_id, {n: f"{folder}/{n}" for n in written})
+    validate_and_publish(spark, root, "cleaned", run_id, folder, written, checks)
     return written
 
 
@@ -129,10 +137,7 @@ def load_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], root: str,
         checks += [check_unique(df, [df.columns[0]]), check_not_null(df, [df.columns[0]])]
         if name != "dim_cadet" and "cadet_id" in df.columns:
             checks.append(check_foreign_key(df, written["dim_cadet"], "cadet_id"))
-    bad = violation_count(checks)
-    if bad:
-        raise ValidationError(f"star layer has {bad} violations; nothing published")
-    publish(spark, root, "star", run_id, {n: f"{folder}/{n}" for n in written})
+    validate_and_publish(spark, root, "star", run_id, folder, written, checks)
     return written
 
 
