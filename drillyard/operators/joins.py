@@ -51,11 +51,14 @@ def detect_hot_keys(
     return [tuple(r[k] for k in keys) for r in rows]
 
 
-def _key_in(keys: Sequence[str], values: Sequence[tuple]) -> Column:
+def _key_in(df: DataFrame, keys: Sequence[str], values: Sequence[tuple]) -> Column:
+    """Membership of the row's key in ``values``; literals take the key
+    columns' types so composite keys compare as equal structs."""
     if len(keys) == 1:
         return F.col(keys[0]).isin([v[0] for v in values])
+    types = [df.schema[k].dataType for k in keys]
     return F.struct(*[F.col(k) for k in keys]).isin(
-        [F.struct(*[F.lit(x) for x in v]) for v in values]
+        [F.struct(*[F.lit(x).cast(t).alias(k) for x, t, k in zip(v, types, keys)]) for v in values]
     )
 
 
@@ -78,9 +81,10 @@ def skew_split_join(
         hot = detect_hot_keys(big, on)
     if not hot:
         return big.join(small, on, how)
-    is_hot = F.coalesce(_key_in(on, hot), F.lit(False))
-    hot_part = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), on, how)
-    cold_part = big.filter(~is_hot).join(small.filter(~is_hot), on, how)
+    big_hot = F.coalesce(_key_in(big, on, hot), F.lit(False))
+    small_hot = F.coalesce(_key_in(small, on, hot), F.lit(False))
+    hot_part = big.filter(big_hot).join(F.broadcast(small.filter(small_hot)), on, how)
+    cold_part = big.filter(~big_hot).join(small.filter(~small_hot), on, how)
     return hot_part.unionByName(cold_part)
 
 
