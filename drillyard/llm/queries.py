@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillyard.llm import quality, simhash, toxicity
+from drillyard.llm import decontaminate, epsilon_grid, quality, secrets, simhash, toxicity, url_rules
 from drillyard.llm.labelled import held_out
 
 
@@ -47,3 +47,54 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     component_id, the smallest doc_id of the group."""
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"), shingle=3, max_bits=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark texts in every document: doc_id, n_words, n_hit (words inside
+    occurrences), n_items, items_sha256 (digest of the item ids, sorted as strings
+    and comma-joined) and contaminated."""
+    found = decontaminate.find_benchmark(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["first"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256")).withColumn(
+        "contaminated", F.col("n_hit") > 0
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: doc_id, n_assign, n_access, n_hex, base_sha256
+    (digest of the rules' spans) and spans (all, random strings included), each span
+    as kind:start:end."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.with_secrets(documents, secrets.train_ratios(secrets.samples_by_rules(documents)))
+    named = F.array(*[F.lit(k) for k in secrets.KINDS])
+
+    def joined(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", F.get(named, x["kind"]), x["start"].cast("string"), x["end"].cast("string"))))
+
+    counts = [F.size(F.filter("secrets", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
+    rules = F.filter("secrets", lambda x: x["kind"] < 3)
+    return found.select("doc_id", *counts, F.sha2(joined(rules), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near duplicates of every vector within its label, from a cosine of 0.98:
+    vec_id, n_links, component_id and kept (the smallest id of its group)."""
+    found = epsilon_grid.near_duplicate_vectors(_table(spark, folder, "embeddings"), least_cosine=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+HOST_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's URL: page_id, host, path, rule (the host rule that
+    fits best, else null) and verdict (its own, else by the words of the host)."""
+    rules = [url_rules.host_rule(*r) for r in HOST_RULES] + [url_rules.word_rule("block", w) for w in url_rules.BLOCKED_WORDS]
+    judged = url_rules.judge_urls(_table(spark, folder, "pages"), rules)
+    return judged.select("page_id", "host", "path", F.when(F.col("rank") > 0, F.col("rule")).alias("rule"), "verdict")
