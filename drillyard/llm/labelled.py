@@ -61,9 +61,20 @@ def telling_features(
     pairs = [(features, labels[texts]) for features, texts in sets]
     if not pairs:
         return np.zeros(0, np.uint64)
-    feature, at, n = np.unique(np.concatenate([x for x, _ in pairs]), return_inverse=True, return_counts=True)
-    own, overall = np.bincount(at, np.concatenate([y for _, y in pairs]), len(feature)) / n, labels.mean()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        evidence = n * (np.where(own > 0, own * np.log(own / overall), 0) + np.where(own < 1, (1 - own) * np.log((1 - own) / (1 - overall)), 0))
+    features, labelled = (np.concatenate(x) for x in zip(*pairs, strict=True))
+    del pairs
+    overall, seen = labels.mean(), 1
+    found, strength = [], []
+    for part in range(8):  # by the hash's first bits, so that only an eighth is sorted at a time
+        at = features >> np.uint64(61) == part
+        feature, place, n = np.unique(features[at], return_inverse=True, return_counts=True)
+        own = np.bincount(place, labelled[at], len(feature)) / np.maximum(n, 1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            evidence = n * (np.where(own > 0, own * np.log(own / overall), 0) + np.where(own < 1, (1 - own) * np.log((1 - own) / (1 - overall)), 0))
+        fits = wanted(own, overall)
+        seen += len(feature)
+        found.append(feature[fits])
+        strength.append(evidence[fits])
+    feature, evidence = np.concatenate(found), np.concatenate(strength)
     order = np.argsort(-evidence, kind="stable")
-    return feature[order][(evidence > np.log(len(feature) + 1))[order] & wanted(own, overall)[order]]
+    return feature[order][evidence[order] > np.log(seen)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillyard.llm import decontaminate, epsilon_grid, quality, secrets, simhash, toxicity, url_rules
+from drillyard.llm import decontaminate, epsilon_grid, pieces, quality, secrets, simhash, toxicity, url_rules
 from drillyard.llm.labelled import held_out
 
 
@@ -98,3 +98,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = [url_rules.host_rule(*r) for r in HOST_RULES] + [url_rules.word_rule("block", w) for w in url_rules.BLOCKED_WORDS]
     judged = url_rules.judge_urls(_table(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", F.when(F.col("rank") > 0, F.col("rule")).alias("rule"), "verdict")
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as subword pieces, by a segmentation sampled from its id:
+    doc_id, pieces, n_pieces and lossless (decoding gave back the text). The model is
+    read from the folder that TOKENIZER_DIR names."""
+    encoded = pieces.encode_documents(_table(spark, folder, "documents"), pieces.load_vocabulary(pieces.default_model()))
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "lossless")

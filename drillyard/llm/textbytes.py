@@ -127,25 +127,23 @@ def segment_sums(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 
 class FeatureTable:
-    """Exact lookup of hashed features: 64-bit feature hash to its number.
-
-    A lookup costs one probe. There are at least four slots a feature; of
-    features that share a slot the first keeps it, so callers pass them by
-    importance. A stored 32-bit tag keeps unseen words from taking a known
-    feature's weight.
-    """
+    """Exact lookup of hashed features: 64-bit hash to its number, one probe for
+    nearly all. Slots that several features share are marked and searched instead."""
 
     def __init__(self, hashes: np.ndarray):
-        bits = max(10, int(np.ceil(np.log2(max(len(hashes), 1)))) + 2)
-        self.mask = np.uint64((1 << bits) - 1)
-        slots = (hashes & self.mask).astype(np.int64)
-        self.tags = np.zeros(int(self.mask) + 1, dtype=np.uint32)
-        self.numbers = np.full(int(self.mask) + 1, -1, dtype=np.int32)
-        kept, first = np.unique(slots, return_index=True)
-        self.tags[kept] = (hashes[first] >> np.uint64(32)).astype(np.uint32)
-        self.numbers[kept] = first
+        bits = max(10, int(np.ceil(np.log2(max(len(hashes), 1)))) + 3)
+        self._mask = np.uint64((1 << bits) - 1)
+        self._hashes = hashes if len(hashes) else np.zeros(1, np.uint64)
+        self._order = np.argsort(self._hashes)
+        self._numbers = np.full(1 << bits, -1, dtype=np.int32)
+        slots, first, held = np.unique((hashes & self._mask).astype(np.int64), return_index=True, return_counts=True)
+        self._numbers[slots] = np.where(held == 1, first, -2)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each feature, -1 where it is unknown."""
-        slots = (hashes & self.mask).astype(np.int64)
-        return np.where(self.tags[slots] == (hashes >> np.uint64(32)).astype(np.uint32), self.numbers[slots], -1)
+        numbers = self._numbers[(hashes & self._mask).astype(np.int64)]
+        crowded = np.flatnonzero(numbers == -2)
+        if len(crowded):
+            place = np.searchsorted(self._hashes, hashes[crowded], sorter=self._order)
+            numbers[crowded] = self._order[np.minimum(place, len(self._order) - 1)]
+        return np.where((numbers >= 0) & (self._hashes[numbers] == hashes), numbers, -1)
