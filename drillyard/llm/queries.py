@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillyard.llm import decontaminate, epsilon_grid, pieces, quality, secrets, simhash, toxicity, url_rules
+from drillyard.llm import backoff, decontaminate, epsilon_grid, pieces, quality, repeats, secrets, simhash, toxicity, url_rules
 from drillyard.llm.labelled import held_out
 
 
@@ -106,3 +106,16 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     read from the folder that TOKENIZER_DIR names."""
     encoded = pieces.encode_documents(_table(spark, folder, "documents"), pieces.load_vocabulary(pieces.default_model()))
     return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "lossless")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 bytes or more that a document with a smaller id holds too: doc_id,
+    n_bytes, n_removed, n_spans and kept_sha256 (digest of the bytes that are left)."""
+    left = repeats.remove_repeats(_table(spark, folder, "documents"), length=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Trigram stupid-backoff score of every document under counts from all of them:
+    doc_id, n_words, log_score and perplexity."""
+    return backoff.backoff_scores(_table(spark, folder, "documents"))
