@@ -9,7 +9,6 @@ from drillyard.functions.dates import (
     sunday_week,
 )
 from drillyard.functions.text import (
-    digits_integer,
     indicator_flag,
     map_closed,
     map_prefix,
@@ -27,7 +26,6 @@ __all__ = [
     "calendar_attributes",
     "date_key",
     "date_shape",
-    "digits_integer",
     "indicator_flag",
     "map_closed",
     "map_prefix",

@@ -130,17 +130,3 @@ def normalize_phone(c: ColumnOrName, digits: int = 10) -> Column:
 def normalize_email(c: ColumnOrName) -> Column:
     """Trimmed and lower-cased; no validation."""
     return F.lower(trimmed(c))
-
-
-def digits_integer(c: ColumnOrName) -> Column:
-    """All digits of ``c`` read as one whole number (decimal(38,0)).
-
-    A value without digits gives 0; NULL stays NULL.
-    """
-    only = F.regexp_replace(_col(c), "[^0-9]", "")
-    return (
-        F.when(_col(c).isNull(), F.lit(None))
-        .when(only == "", F.lit(0))
-        .otherwise(only)
-        .cast("decimal(38,0)")
-    )

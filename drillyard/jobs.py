@@ -1,31 +1,48 @@
 """Job entry points: each takes a session and the folder holding the six raw
 feeds and returns the job's result as a DataFrame.
 
-Jobs in one session share one ``CadetWarehouse`` per (feed folder, run time):
-its cleaned and star-schema tables are written once to a run folder under the
-shared working folder (``spark.checkpoint.dir``) and read back by every later
-job, the way a warehouse is built once and queried many times.
+Jobs in one session share one ``CadetWarehouse`` per (state of the feeds, run
+time): its cleaned and star-schema tables are written once to a run folder under
+the shared working folder (``spark.checkpoint.dir``) and read back by every later
+job, the way a warehouse is built once and queried many times. When a feed's files
+change, the next job builds them anew.
 """
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drillyard.operators.graph import connected_components
+from drillyard.operators.joins import skew_split_join
 from drillyard.plans import feed_checks, gold, pipeline, reports, silver
 from drillyard.plans.warehouse import CadetWarehouse, run_time
-from drillyard.session import new_run_dir, shared_dir
+from drillyard.session import new_run_dir, warehouse_dir
+from drillyard.sources.feeds import FEED_ORDER
 from drillyard.streaming import feeds as streams
 
 _WAREHOUSES: dict[tuple, CadetWarehouse] = {}
 
 
+def _feed_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Rows, sizes and change times of the feeds' files: differs once a feed changes."""
+    parts = [
+        spark.read.parquet(f"{source_dir}/{name}.parquet").agg(
+            F.lit(name).alias("feed"), F.count("*").alias("rows"), F.max("_metadata.file_modification_time").alias("changed"), F.max("_metadata.file_size").alias("size")
+        )
+        for name in FEED_ORDER
+    ]
+    return tuple(tuple(r) for r in reduce(DataFrame.unionByName, parts).collect())
+
+
 def warehouse(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> CadetWarehouse:
     """The session's warehouse over ``source_dir`` at the job run time."""
     ts = run_time(spark, run_ts)
-    key = (id(spark), spark.sparkContext.applicationId, source_dir, ts)
+    key = (id(spark), spark.sparkContext.applicationId, source_dir, ts, _feed_state(spark, source_dir))
     if key not in _WAREHOUSES:
         _WAREHOUSES[key] = CadetWarehouse.from_source(spark, source_dir, run_ts=ts, store=new_run_dir(spark, "tables"))
     return _WAREHOUSES[key]
@@ -274,10 +291,8 @@ def shared_contact_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def cadet_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cadet ids linked, directly or through a chain, by a shared aadhaar,
     email or mobile, with the cluster's smallest id and size."""
-    from pyspark.sql import functions as F
-
     links = reports.shared_contact_report(warehouse(spark, source_dir).registration).select("kind", "value")
-    values = reports.contact_values(warehouse(spark, source_dir).registration).join(links, ["kind", "value"])
+    values = skew_split_join(reports.contact_values(warehouse(spark, source_dir).registration), links, ["kind", "value"])
     comps = connected_components(values, "dli_number", ["kind", "value"])
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").filter(F.col("cluster_size") >= 2).select(
@@ -315,55 +330,57 @@ def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     w = warehouse(spark, source_dir)
     scan = silver.with_best_previous_level(w.rank_candidates)
-    return feed_checks.silver_reject_counts(w.feeds, w.ncc_unit, scan, w.hot_cadets)
+    return feed_checks.silver_reject_counts(w.feeds, w.attendance_marks, w.ncc_unit, scan, w.hot_cadets)
 
 
 # ---- pipeline -----------------------------------------------------------------
+# Feeds are Parquet or, with fmt="csv", comma-separated files.
 
 
-def _root(spark: SparkSession) -> str:
-    return f"{shared_dir(spark)}/warehouse"
+def bronze_ingest(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    return pipeline.bronze_ingest(spark, source_dir, warehouse_dir(spark), fmt)
 
 
-def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pipeline.bronze_ingest(spark, source_dir, _root(spark))
+def silver_build(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    return pipeline.silver_build(spark, source_dir, warehouse_dir(spark), fmt)
 
 
-def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pipeline.silver_build(spark, source_dir, _root(spark))
+def gold_build(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    return pipeline.gold_build(spark, source_dir, warehouse_dir(spark), fmt)
 
 
-def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pipeline.gold_build(spark, source_dir, _root(spark))
+def warehouse_run(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    return pipeline.run_warehouse(spark, source_dir, warehouse_dir(spark), fmt)
 
 
-def warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pipeline.run_warehouse(spark, source_dir, _root(spark))
+# ---- streaming ----------------------------------------------------------------
 
 
-# ---- streaming ----------------------------------------------------------------
+def _stream_dir(spark: SparkSession, feed_path: str) -> str:
+    """The state of the streams over a feed: the same for every call, so that a job
+    started again goes on where the last one stopped."""
+    return f"{warehouse_dir(spark)}/streams/{hashlib.sha256(feed_path.encode()).hexdigest()[:16]}"
 
 
 def unit_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unit feed read as a stream and upserted into the cleaned unit table."""
-    return streams.run_unit_upsert(spark, f"{source_dir}/ncc_unit.parquet", new_run_dir(spark, "streams"))
+    path = f"{source_dir}/ncc_unit.parquet"
+    return streams.run_unit_upsert(spark, path, _stream_dir(spark, path))
 
 
 def attendance_stream_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """The attendance feed read as a stream into the keyed cleaned table."""
-    unit = warehouse(spark, source_dir).ncc_unit
-    return streams.attendance_stream_silver(spark, f"{source_dir}/attendance.parquet", unit, new_run_dir(spark, "streams"))
+    path = f"{source_dir}/attendance.parquet"
+    return streams.attendance_stream_silver(spark, path, warehouse(spark, source_dir).ncc_unit, _stream_dir(spark, path))
 
 
 def attendance_stream_cadet_year_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per cadet and year attendance counts maintained from the stream."""
-    unit = warehouse(spark, source_dir).ncc_unit
-    return streams.attendance_stream_cadet_year_counts(
-        spark, f"{source_dir}/attendance.parquet", unit, new_run_dir(spark, "streams")
-    )
+    path = f"{source_dir}/attendance.parquet"
+    return streams.attendance_stream_cadet_year_counts(spark, path, warehouse(spark, source_dir).ncc_unit, _stream_dir(spark, path))
 
 
 def rank_stream_current_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rank per cadet maintained from the rank feed read as a stream."""
-    unit = warehouse(spark, source_dir).ncc_unit
-    return streams.rank_stream_current_rank(spark, f"{source_dir}/rank_details.parquet", unit, new_run_dir(spark, "streams"))
+    path = f"{source_dir}/rank_details.parquet"
+    return streams.rank_stream_current_rank(spark, path, warehouse(spark, source_dir).ncc_unit, _stream_dir(spark, path))

@@ -26,18 +26,10 @@ def dedup_by_order(df: DataFrame, keys: Sequence[str | Column], order_by: Sequen
     return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
 
 
-def raw_tiebreak(columns: Sequence[str]) -> list[Column]:
+def raw_tiebreak(columns: Sequence[str], compared: str | None = None) -> list[Column]:
     """Ascending, NULL-first ordering on raw columns in file order: the final
-    tie-break that makes every survivor choice deterministic."""
-    return [F.col(c).asc_nulls_first() for c in columns]
-
-
-def dedup_by_priority(
-    df: DataFrame,
-    keys: Sequence[str | Column],
-    priority: Column,
-    then_by: Sequence[Column],
-) -> DataFrame:
-    """Keep the row with the lowest ``priority`` value per key, breaking ties
-    with ``then_by``."""
-    return dedup_by_order(df, keys, [priority.asc_nulls_last(), *then_by])
+    tie-break that makes every survivor choice deterministic. The column that was
+    ``compared`` before comes last, so its raw spelling decides only between rows
+    that agree in everything else."""
+    others = [c for c in columns if c != compared]
+    return [F.col(c).asc_nulls_first() for c in [*others, *([compared] if compared else [])]]

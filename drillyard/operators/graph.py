@@ -54,8 +54,8 @@ def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 def connected_components(links: DataFrame, entity: str, value_cols: list[str]) -> DataFrame:
     """(entity, component) for every entity in ``links``; the component is the
-    smallest entity id reachable through shared values. A value points only at its
-    smallest entity, so one shared by millions costs millions of rows, not pairs."""
+    smallest entity id reachable through shared values. Values are nodes of their own,
+    so one shared by millions of entities costs millions of rows, not pairs."""
     links = save_table(links.filter(F.col(entity).isNotNull()).select(entity, *value_cols).distinct(), "links")
     entities = links.select(F.col(entity).alias("node")).distinct()
     value = F.to_json(F.struct(*value_cols))

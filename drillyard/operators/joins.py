@@ -44,8 +44,6 @@ def detect_hot_keys(
     rows = (
         counts.filter(F.col("count") >= floor)
         .filter(F.coalesce(*[F.col(k).isNotNull() for k in keys]))
-        .orderBy(F.col("count").desc())
-        .limit(int(1 / share))
         .collect()
     )
     return [tuple(r[k] for k in keys) for r in rows]
@@ -79,15 +77,29 @@ def skew_split_join(
     on = list(on)
     if hot is None:
         hot = detect_hot_keys(big, on)
+    if how == "left" and not hot:
+        return join_known(big, small, *on)
     if not hot:
         return big.join(small, on, how)
     big_hot = F.coalesce(_key_in(big, on, hot), F.lit(False))
     small_hot = F.coalesce(_key_in(small, on, hot), F.lit(False))
     hot_part = big.filter(big_hot).join(F.broadcast(small.filter(small_hot)), on, how)
-    cold_part = big.filter(~big_hot).join(small.filter(~small_hot), on, how)
+    cold, few = big.filter(~big_hot), small.filter(~small_hot)
+    cold_part = join_known(cold, few, *on) if how == "left" else cold.join(few, on, how)
     return hot_part.unionByName(cold_part)
 
 
+def join_known(df: DataFrame, other: DataFrame, *on: str) -> DataFrame:
+    """``df.join(other, on, "left")`` where rows with a NULL key, which match
+    nothing, skip the join instead of all going to the task for NULL."""
+    known = F.lit(True)
+    for key in on:
+        known = known & F.col(key).isNotNull()
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in other.schema if f.name not in on]
+    joined = df.filter(known).join(other, list(on), "left")
+    return joined.select(*df.columns, *[c for c in other.columns if c not in on]).unionByName(df.filter(~known).select("*", *missing))
+
+
 def lookup_key(
     fact: DataFrame,
     dim: DataFrame,

@@ -4,7 +4,7 @@ Percentages and rates are rounded half up. Rather than dividing decimals and
 rounding the (already rounded) quotient, the ratios are computed in integer
 units of the last kept decimal: ``floor((2 * n * 10**k + d) / (2 * d))`` is
 ``n / d`` rounded half up to ``k`` decimals for non-negative ``n`` and positive
-``d``. The result is exact at any size.
+``d``. The quotient comes from integer division, so the result is exact at any size.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def rounded_ratio(n: ColumnOrName, d: ColumnOrName, scale: int, factor: int = 1,
     ``decimal(precision, scale)``; NULL when ``d`` is 0 or NULL."""
     num = _col(n).cast("decimal(38,0)") * F.lit(2 * factor * 10**scale).cast("decimal(38,0)")
     den = _col(d).cast("decimal(38,0)")
-    units = F.floor(F.try_divide(num + den, den * 2))
+    units = F.call_function("div", num + den, F.nullif(den, F.lit(0).cast("decimal(38,0)")) * 2)
     value = units.cast("decimal(38,0)") / F.lit(10**scale).cast("decimal(38,0)")
     return F.when(den > 0, value.try_cast(f"decimal({precision},{scale})"))
 

@@ -27,7 +27,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from drillyard.session import ensure_checkpoint_dir
+from drillyard.session import ensure_checkpoint_dir, save_table
 
 CHUNK = "__chunk"
 
@@ -164,11 +164,20 @@ def running(
 
 def dense_index(df: DataFrame, order_by: Sequence[str], name: str, chunks: int | None = None) -> DataFrame:
     """Number rows 1..n by ``order_by`` (ascending, NULL first) without moving
-    the table into one task: a per-chunk ``row_number`` plus the broadcast
-    count of all earlier chunks. ``order_by`` must be unique for stable
+    the table into one task. The rows are shuffled once, by range, sorted and stored
+    with their place in their range; adding the size of all earlier ranges, one
+    broadcast row each, makes that the number. ``order_by`` must be unique for stable
     numbers."""
-    out = running(df, [], order_by, {name: ("sum", F.lit(1))}, chunks=chunks)
-    return out.withColumn(name, F.col(name).cast("long"))
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    ranges = df.repartitionByRange(chunks, *order) if chunks else df.repartitionByRange(*order)
+    # The generated id holds the range's number in its upper bits and the row's below.
+    placed = save_table(ranges.sortWithinPartitions(*order).withColumn("__place", F.monotonically_increasing_id()), "numbered")
+    chunk = F.shiftright("__place", 33)
+    sizes = placed.groupBy(chunk.alias(CHUNK)).agg(F.count("*").alias("__size"))
+    earlier = F.coalesce(F.sum("__size").over(Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = F.broadcast(sizes.select(CHUNK, earlier.alias("__start")))
+    number = F.col("__start") + F.col("__place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.withColumn(CHUNK, chunk).join(starts, CHUNK).withColumn(name, number.cast("long")).drop(CHUNK, "__place", "__start")
 
 
 def next_value(

@@ -30,14 +30,12 @@ def feed_key_duplicates(feeds: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name in FEED_ORDER:
         raw, key = feeds[name], FEEDS[name].key
+        keyed = raw.withColumn("key_value", trimmed(key)).filter(F.col("key_value").isNotNull())
+        repeated = keyed.groupBy("key_value").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
+        # Only rows of repeated keys are compared, so full rows of unique keys never move.
         row = F.struct(*[F.col(c) for c in raw.columns])
-        agg = (
-            raw.withColumn("key_value", trimmed(key))
-            .filter(F.col("key_value").isNotNull())
-            .groupBy("key_value")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(row).alias("versions"))
-            .filter(F.col("copies") >= 2)
-        )
+        versions = keyed.join(repeated.select("key_value"), "key_value", "left_semi").groupBy("key_value").agg(F.count_distinct(row).alias("versions"))
+        agg = repeated.join(versions, "key_value")
         parts.append(agg.select(F.lit(name).alias("feed"), "key_value", "copies", "versions"))
     return _union(parts)
 
@@ -150,10 +148,11 @@ def _reasons(feed: str, counts: dict[str, F.Column], source: DataFrame) -> DataF
     return agg.select(rows.alias("x")).select(F.lit(feed).alias("feed"), "x.reason", "x.rows")
 
 
-def silver_reject_counts(feeds: dict[str, DataFrame], unit: DataFrame, rank_scan: DataFrame, hot=None) -> DataFrame:
+def silver_reject_counts(feeds: dict[str, DataFrame], marks: DataFrame, unit: DataFrame, rank_scan: DataFrame, hot=None) -> DataFrame:
     """Raw rows that do not reach each cleaned table, by the first reason
     that removes them: null_key, duplicate, orphan, no_date, before_joining,
-    not_promotion. Only reasons with rows are listed."""
+    not_promotion. Only reasons with rows are listed. ``marks`` are the
+    standardized attendance survivors."""
     parts = []
     for name in FEED_ORDER:
         raw, key = feeds[name], FEEDS[name].key
@@ -169,8 +168,6 @@ def silver_reject_counts(feeds: dict[str, DataFrame], unit: DataFrame, rank_scan
             )
         )
     # Attendance survivors: unit and date rules.
-    marks = silver.standardize_attendance(silver.attendance_survivors(feeds["attendance"]))
-
     units = unit.select("dli_number", F.col("joining_date").alias("__join"), F.lit(True).alias("__known"))
     j = skew_split_join(marks, units, ["dli_number"], "left", hot)
     known = F.coalesce(F.col("__known"), F.lit(False))

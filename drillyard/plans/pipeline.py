@@ -1,20 +1,24 @@
 """The end-to-end warehouse load: raw, cleaned and star layers.
 
 Each layer is written to a fresh run folder, validated there, and only then
-published: the catalog tables of the layer's namespace are pointed at the new
-folder and a small marker table records the run. A failed check raises before
-publishing, so the previously published tables stay in place. Every layer is
-rebuilt from what the previous layer wrote, which cuts the lineage and means a
-restart simply reruns from the feeds with identical results (all keys and run
-times are deterministic).
+published by adding one row to a small table of published runs. Readers take a
+layer's tables from the folder of its last row, so they see either the whole old
+layer or the whole new one, in any session. A failed check, or a stop at any time
+before that row, leaves the old layer in place. Every layer is rebuilt from what the
+previous layer wrote, which cuts the lineage and means a restart simply reruns from
+the feeds with identical results (all keys and run times are deterministic).
+
+For SQL users the layers also appear as views in three databases, which are set after
+a layer is published and can be set again from the published runs at any time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,16 +53,17 @@ STAR_GROUPS = {
 }
 
 
+_PUBLISHED = "layer string, run_id string, tables array<string>, published_at timestamp"
+
+
 class ValidationError(RuntimeError):
     """A layer failed its checks and was not published."""
 
 
-def create_layers(spark: SparkSession, root: str, reset: bool = False) -> None:
-    """Create the three layer namespaces if absent (or drop and recreate)."""
-    for layer, db in LAYERS.items():
-        if reset:
-            spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{layer}'")
+def create_layers(spark: SparkSession) -> None:
+    """Create the three layer namespaces if absent."""
+    for db in LAYERS.values():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
 
 def _write_layer(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -72,28 +77,43 @@ def _write_layer(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     return written
 
 
-def publish(spark: SparkSession, root: str, layer: str, run_id: str, written: Mapping[str, str]) -> None:
-    """Point the layer's catalog tables at the run's folders and record the
-    run as the layer's current one."""
-    db = LAYERS[layer]
-    for name, path in written.items():
-        spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
-    marker = spark.createDataFrame(
-        [(layer, run_id, datetime.now(timezone.utc).replace(tzinfo=None))], "layer string, run_id string, published_at timestamp"
-    )
-    marker.write.mode("append").parquet(f"{root}/_published")
+def publish(spark: SparkSession, root: str, layer: str, run_id: str, names: Iterable[str]) -> None:
+    """Make the run's tables the layer's published ones: one row in one file, which
+    Spark moves into place as its last step."""
+    row = (layer, run_id, list(names), datetime.now(timezone.utc).replace(tzinfo=None))
+    marker = spark.createDataFrame([row], _PUBLISHED).coalesce(1)
+    marker.write.mode("append").parquet(f"{root}/published")
+    show_layer(spark, root, layer)
+
+
+def published(spark: SparkSession, root: str, layer: str) -> dict[str, DataFrame]:
+    """The layer's published tables by name; none before the first run."""
+    try:
+        runs = spark.read.schema(_PUBLISHED).parquet(f"{root}/published")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    last = runs.filter(F.col("layer") == layer).agg(F.max(F.struct("published_at", "run_id", "tables"))).first()[0]
+    return {n: spark.read.parquet(f"{_layer_folder(root, last['run_id'], layer)}/{n}") for n in last["tables"]} if last else {}
+
+
+def show_layer(spark: SparkSession, root: str, layer: str) -> None:
+    """Set the views of a layer's namespace to its published tables."""
+    for name, df in published(spark, root, layer).items():
+        path = df.inputFiles()[0].rsplit("/", 1)[0]
+        spark.sql(f"CREATE OR REPLACE VIEW {LAYERS[layer]}.{name} AS SELECT * FROM parquet.`{path}`")
 
 
 def validate_and_publish(
-    spark: SparkSession, root: str, layer: str, run_id: str, folder: str, written: Mapping[str, DataFrame], checks
+    spark: SparkSession, root: str, layer: str, run_id: str, written: Mapping[str, DataFrame], checks
 ) -> None:
     """Publish the written tables of a layer only if every check is empty;
     otherwise raise and leave the previously published tables in place."""
     bad = violation_count(checks)
     if bad:
         raise ValidationError(f"{layer} layer has {bad} violations; nothing published")
-    publish(spark, root, layer, run_id, {n: f"{folder}/{n}" for n in written})
+    publish(spark, root, layer, run_id, written)
 
 
 def _layer_folder(root: str, run_id: str, layer: str) -> str:
@@ -104,7 +124,7 @@ def load_raw(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str, run
     """Write the raw feeds as read (no trimming, no dedup) and publish them."""
     folder = _layer_folder(root, run_id, "raw")
     written = _write_layer(spark, {n: feeds[n] for n in FEED_ORDER}, folder)
-    publish(spark, root, "raw", run_id, {n: f"{folder}/{n}" for n in written})
+    publish(spark, root, "raw", run_id, written)
     return written
 
 
@@ -115,7 +135,7 @@ def load_cleaned(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, r
     checks = []
     for name, key in CLEANED_KEYS.items():
         checks += [check_unique(written[name], [key]), check_not_null(written[name], [key])]
-    validate_and_publish(spark, root, "cleaned", run_id, folder, written, checks)
+    validate_and_publish(spark, root, "cleaned", run_id, written, checks)
     return written
 
 
@@ -137,7 +157,7 @@ def load_star(spark: SparkSession, cleaned: Mapping[str, DataFrame], root: str,
         checks += [check_unique(df, [df.columns[0]]), check_not_null(df, [df.columns[0]])]
         if name != "dim_cadet" and "cadet_id" in df.columns:
             checks.append(check_foreign_key(df, written["dim_cadet"], "cadet_id"))
-    validate_and_publish(spark, root, "star", run_id, folder, written, checks)
+    validate_and_publish(spark, root, "star", run_id, written, checks)
     return written
 
 
@@ -159,14 +179,14 @@ def _run_id() -> str:
 
 def bronze_ingest(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
     """Load the six feeds into the raw layer; rows loaded per feed."""
-    create_layers(spark, root)
+    create_layers(spark)
     raw = load_raw(spark, read_feeds(spark, source_dir, fmt), root, _run_id())
     return bronze_report(raw)
 
 
 def silver_build(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", run_ts: datetime | None = None) -> DataFrame:
     """Raw and cleaned layers from the feeds; rows per cleaned table."""
-    create_layers(spark, root)
+    create_layers(spark)
     run_id = _run_id()
     raw = load_raw(spark, read_feeds(spark, source_dir, fmt), root, run_id)
     cleaned = load_cleaned(spark, raw, root, run_id, run_time(spark, run_ts))
@@ -175,7 +195,7 @@ def silver_build(spark: SparkSession, source_dir: str, root: str, fmt: str = "pa
 
 def gold_build(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", run_ts: datetime | None = None) -> DataFrame:
     """All layers from the feeds; rows per star-schema table with its group."""
-    create_layers(spark, root)
+    create_layers(spark)
     run_id, ts = _run_id(), run_time(spark, run_ts)
     raw = load_raw(spark, read_feeds(spark, source_dir, fmt), root, run_id)
     cleaned = load_cleaned(spark, raw, root, run_id, ts)
@@ -187,7 +207,7 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str, fmt: str = "p
     """Run raw, cleaned and star layers in order and return the combined load
     report (23 rows). Also writes the width-violation report of the cleaned
     layer next to the run; long values are reported, never truncated."""
-    create_layers(spark, root)
+    create_layers(spark)
     run_id, ts = _run_id(), run_time(spark, run_ts)
     raw = load_raw(spark, read_feeds(spark, source_dir, fmt), root, run_id)
     cleaned = load_cleaned(spark, raw, root, run_id, ts)

@@ -46,7 +46,7 @@ att_survivor AS (
                 PARTITION BY trim(attendance_id, ' ')
                 ORDER BY upper(trim(attendance_status, ' ')) DESC NULLS LAST,
                 attendance_id NULLS FIRST, dli_number NULLS FIRST, parade_date NULLS FIRST,
-                attendance_status NULLS FIRST, late_status NULLS FIRST, excused_leave NULLS FIRST
+                late_status NULLS FIRST, excused_leave NULLS FIRST, attendance_status NULLS FIRST
             ) AS rn
         FROM attendance WHERE trim(attendance_id, ' ') IS NOT NULL
     ) WHERE rn = 1

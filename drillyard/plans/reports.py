@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from drillyard.operators.joins import skew_split_join
 from drillyard.operators.metrics import rounded_ratio, share
 from drillyard.operators.scan import next_value, running
 from drillyard.plans import rules
@@ -103,15 +104,12 @@ def absence_streaks(attendance: DataFrame) -> DataFrame:
     totals = attendance.groupBy("dli_number").agg(
         F.count(F.lit(1)).alias("marks"), F.max("parade_date").alias("last_parade_date")
     )
-    streaks = (
-        runs.join(totals.select("dli_number", "marks"), "dli_number")
-        .groupBy("dli_number")
-        .agg(
-            F.max("__len").alias("__longest"),
-            F.max(F.when(F.col("__end") == F.col("marks"), F.col("__len"))).alias("__current"),
-        )
+    # Only a cadet's last run can reach its last mark, so one row per cadet is joined.
+    streaks = runs.groupBy("dli_number").agg(
+        F.max("__len").alias("__longest"), F.max(F.struct("__end", "__len")).alias("__last")
     )
-    return totals.join(streaks, "dli_number", "left").select(
+    current = F.when(F.col("__last.__end") == F.col("marks"), F.col("__last.__len"))
+    return totals.join(streaks, "dli_number", "left").withColumn("__current", current).select(
         "dli_number",
         "marks",
         F.coalesce("__longest", F.lit(0)).cast("long").alias("longest_absent_streak"),
@@ -239,13 +237,11 @@ def directorate_year_summary(attendance: DataFrame, camps: DataFrame, unit: Data
 def approx_unit_distinct_cadets(attendance: DataFrame, unit: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per unit and year: a HyperLogLog estimate of distinct cadets marked
     (relative standard deviation ``rsd``) and the exact number of marks."""
-    per = attendance.groupBy("dli_number", F.year("parade_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("__marks")
-    )
-    j = per.join(unit.select("dli_number", "unit"), "dli_number")
+    marks = attendance.select("dli_number", F.year("parade_date").alias("year"))
+    j = skew_split_join(marks, unit.select("dli_number", "unit"), ["dli_number"])
     return j.groupBy("unit", "year").agg(
         F.approx_count_distinct("dli_number", rsd).cast("double").alias("approx_cadets"),
-        F.sum("__marks").alias("marks"),
+        F.count(F.lit(1)).alias("marks"),
     )
 
 

@@ -35,7 +35,7 @@ from drillyard.operators.grading import (
     percent_rank_desc,
     score_with_fallback,
 )
-from drillyard.operators.joins import skew_split_join
+from drillyard.operators.joins import join_known, skew_split_join
 from drillyard.operators.metrics import rounded_ratio
 from drillyard.operators.scan import running
 from drillyard.plans import rules
@@ -54,11 +54,12 @@ def _keyed(raw: DataFrame, key: str) -> DataFrame:
 
 def registration_survivors(raw: DataFrame) -> DataFrame:
     """One raw registration row per trimmed id: the smallest normalized
-    full_name (NULL first), then the smallest raw values in file order."""
+    full_name (NULL first), then the smallest raw values of the other columns in
+    file order."""
     return dedup_by_order(
         _keyed(raw, "dli_number"),
         [KEY],
-        [normalized("full_name").asc_nulls_first(), *raw_tiebreak(raw.columns)],
+        [normalized("full_name").asc_nulls_first(), *raw_tiebreak(raw.columns, "full_name")],
     )
 
 
@@ -135,8 +136,9 @@ def clean_unit(raw: DataFrame, run_ts: datetime) -> DataFrame:
 
 def attendance_order(raw_columns) -> list:
     """Survivor order among versions of one attendance id: the largest
-    normalized status by code point (NULL last), then raw values."""
-    return [normalized("attendance_status").desc_nulls_last(), *raw_tiebreak(raw_columns)]
+    normalized status by code point (NULL last), then the smallest raw values of
+    the other columns."""
+    return [normalized("attendance_status").desc_nulls_last(), *raw_tiebreak(raw_columns, "attendance_status")]
 
 
 def attendance_survivors(raw: DataFrame) -> DataFrame:
@@ -169,10 +171,9 @@ def apply_joining_rule(marks: DataFrame, unit: DataFrame, hot=None) -> DataFrame
     return kept.filter(F.col("parade_date") >= F.col("joining_date")).drop("joining_date")
 
 
-def clean_attendance(raw: DataFrame, unit: DataFrame, run_ts: datetime, hot=None) -> DataFrame:
-    """Deduplicated, standardized attendance marks of enrolled cadets dated on
+def clean_attendance(marks: DataFrame, unit: DataFrame, run_ts: datetime, hot=None) -> DataFrame:
+    """The standardized surviving ``marks`` of enrolled cadets that are dated on
     or after their joining date."""
-    marks = standardize_attendance(attendance_survivors(raw))
     return apply_joining_rule(marks, unit, hot).select(
         "attendance_id", "dli_number", "parade_date", "attendance_status", "late", "excused",
         _stamp(run_ts),
@@ -183,7 +184,7 @@ def camp_survivors(raw: DataFrame) -> DataFrame:
     return dedup_by_order(
         _keyed(raw, "camp_id"),
         [KEY],
-        [normalized("camp_type").desc_nulls_last(), *raw_tiebreak(raw.columns)],
+        [normalized("camp_type").desc_nulls_last(), *raw_tiebreak(raw.columns, "camp_type")],
     )
 
 
@@ -294,7 +295,7 @@ def certificate_year_repair(raw: DataFrame, unit: DataFrame) -> DataFrame:
         F.col("passing_year").alias("raw_year"),
     )
     years = unit.select("dli_number", F.year("joining_date").alias("join_year"))
-    j = s.join(years, "dli_number", "left")
+    j = join_known(s, years, "dli_number")
     t, raw_year, join_year = F.col("certificate_type"), F.col("raw_year"), F.col("join_year")
     b_year = F.when(raw_year <= join_year, join_year + 1).otherwise(raw_year)
     j = j.withColumn("__b_year", F.when(t == "B", b_year))
@@ -303,7 +304,7 @@ def certificate_year_repair(raw: DataFrame, unit: DataFrame) -> DataFrame:
         .groupBy("dli_number")
         .agg(F.max("__b_year").alias("__latest_b"))
     )
-    j = j.join(latest_b, "dli_number", "left")
+    j = join_known(j, latest_b, "dli_number")
     b = F.coalesce(F.col("__latest_b"), join_year + 1)
     c_year = F.when(raw_year <= b, b + 1).otherwise(raw_year)
     repaired = (
@@ -328,16 +329,18 @@ def attendance_rate(attendance: DataFrame) -> DataFrame:
     return agg.withColumn("att_rate", rounded_ratio("present_rows", "total_rows", 4, precision=10))
 
 
-def certificate_score_rank(repaired: DataFrame, rates: DataFrame) -> DataFrame:
+def certificate_scores(repaired: DataFrame, rates: DataFrame) -> DataFrame:
     """Score each repaired attempt by the cadet's attendance rate in its
-    passing year (or the id-digit fallback, which outranks every real rate)
-    and percent-rank it within its passing year, all stages together."""
+    passing year (or the id-digit fallback, which outranks every real rate)."""
     r = rates.select(
         "dli_number", F.col("year").alias("passing_year"), F.col("att_rate").alias("__rate")
     )
-    scored = repaired.join(r, ["dli_number", "passing_year"], "left").withColumn(
-        "score", score_with_fallback("__rate", "dli_number")
-    )
+    scored = join_known(repaired, r, "dli_number", "passing_year")
+    return scored.select("certificate_id", "dli_number", "passing_year", score_with_fallback("__rate", "dli_number").alias("score"))
+
+
+def certificate_score_rank(scored: DataFrame) -> DataFrame:
+    """Percent-rank scored attempts within their passing year, all stages together."""
     ranked = percent_rank_desc(scored, "passing_year", "score", "pct_rank")
     return ranked.select("certificate_id", "dli_number", "passing_year", "score", "pct_rank")
 

@@ -115,9 +115,15 @@ class CadetWarehouse:
     def ncc_unit(self) -> DataFrame:
         return silver.clean_unit(self.feeds["ncc_unit"], self.run_ts)
 
+    @table
+    def attendance_marks(self) -> DataFrame:
+        """One standardized mark per attendance id, before the unit and date
+        rules; stored, so the joins after it don't repeat the deduplication."""
+        return silver.standardize_attendance(silver.attendance_survivors(self.feeds["attendance"]))
+
     @table
     def attendance(self) -> DataFrame:
-        return silver.clean_attendance(self.feeds["attendance"], self.ncc_unit, self.run_ts, self.hot_cadets)
+        return silver.clean_attendance(self.attendance_marks, self.ncc_unit, self.run_ts, self.hot_cadets)
 
     @table
     def camp_details(self) -> DataFrame:
@@ -139,9 +145,13 @@ class CadetWarehouse:
     def attendance_rate(self) -> DataFrame:
         return silver.attendance_rate(self.attendance)
 
+    @table
+    def certificate_scores(self) -> DataFrame:
+        return silver.certificate_scores(self.certificate_year_repair, self.attendance_rate)
+
     @table
     def certificate_score_rank(self) -> DataFrame:
-        return silver.certificate_score_rank(self.certificate_year_repair, self.attendance_rate)
+        return silver.certificate_score_rank(self.certificate_scores)
 
     @table
     def certificate_grades(self) -> DataFrame:

@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "drillyard.warehouse.dir"
 
 
 def build_session(
@@ -58,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
     Local sessions without the setting get a new folder, which is also
     registered as the checkpoint folder so ``DataFrame.checkpoint`` works.
     """
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
@@ -78,6 +79,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """Where published layers and stream states live, so that later sessions find
+    them: the setting ``drillyard.warehouse.dir``, else ``warehouse`` in the shared folder."""
+    return (spark.conf.get(WAREHOUSE_CONF, None) or f"{shared_dir(spark)}/warehouse").rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared working folder for one run."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"

@@ -127,7 +127,7 @@ def csv_ingest(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     Fields bind by position. Every field is first read as text so that a
     non-numeric value in an integer column becomes NULL instead of failing the
     row. A line's carriage return is stripped by the reader and never ends up
-    in the last field.
+    in the last field. An empty unquoted field, and one that holds ``\\N``, is NULL.
     """
     text_schema = StructType([StructField(n, StringType(), True) for n in feed.names])
     raw = (
@@ -135,8 +135,8 @@ def csv_ingest(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", "\\N")
         .option("mode", "PERMISSIVE")
-        .option("lineSep", None)
         .csv(path)
     )
     return conform_schema(raw, feed)
@@ -144,7 +144,7 @@ def csv_ingest(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw feed from ``source_dir`` (``<name>.parquet`` or
-    ``<name>.csv``) and bind it to its declared schema."""
+    ``<name>.csv``, each a file or a folder) and bind it to its declared schema."""
     feed = FEEDS[name]
     if fmt == "parquet":
         return conform_schema(spark.read.parquet(f"{source_dir}/{name}.parquet"), feed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from drillyard.operators.dedup import dedup_by_order
 from drillyard.operators.graph import connected_components
 from drillyard.operators.grading import percent_rank_desc
-from drillyard.operators.joins import skew_split_join
+from drillyard.operators.joins import join_known, skew_split_join
 from drillyard.operators.scan import dense_index, next_value, running
 
 
@@ -119,3 +119,15 @@ def test_connected_components_match_union_find(spark):
         groups.setdefault(find(i), set()).add(i)
     expected = {i: min(g) for g in groups.values() for i in g}
     assert got == expected
+
+
+def test_long_chains_are_one_component(spark):
+    rows = [(f"c{k:03d}", f"v{k + d}") for k in range(500) for d in (0, 1)]
+    got = connected_components(spark.createDataFrame(rows, "id string, value string"), "id", ["value"])
+    assert got.groupBy("component").count().collect() == [("c000", 500)]
+
+
+def test_join_known_equals_left_join(spark):
+    left = spark.createDataFrame([("a", 1), (None, 2), ("b", None), ("c", 3)], "k string, n int")
+    right = spark.createDataFrame([("a", 1, "x"), ("b", None, "y"), (None, 2, "z")], "k string, n int, v string")
+    assert as_set(join_known(left, right, "k", "n"), ["k", "n", "v"]) == as_set(left.join(right, ["k", "n"], "left"), ["k", "n", "v"])

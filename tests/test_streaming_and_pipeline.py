@@ -10,6 +10,7 @@ import pytest
 from drillyard import jobs
 from drillyard.operators.quality import check_not_null, check_unique
 from drillyard.plans import pipeline, reports
+from drillyard.sources.feeds import FEED_ORDER, FEEDS, read_feeds
 from drillyard.streaming import feeds as streams
 
 
@@ -71,16 +72,63 @@ def test_pipeline_rerun_is_identical_and_reports_23_rows(spark, small_dir):
     assert spark.table("cadet_star.dim_cadet").count() == [r for r in first if r["table_name"] == "dim_cadet"][0]["record_count"]
 
 
-def test_failed_check_publishes_nothing(spark, small_dir):
+def test_failed_check_or_stop_leaves_the_old_layer_whole(spark, small_dir, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-")
-    pipeline.run_warehouse(spark, small_dir, root)
-    before = sorted(spark.table("cadet_cleaned.registration").inputFiles())
-    good = spark.table("cadet_cleaned.registration")
+    pipeline.silver_build(spark, small_dir, root)
+    before = {n: sorted(df.inputFiles()) for n, df in pipeline.published(spark, root, "cleaned").items()}
+    assert set(before) == set(pipeline.CLEANED_KEYS)
+
+    def still_published():
+        other = spark.newSession()
+        return {n: sorted(df.inputFiles()) for n, df in pipeline.published(other, root, "cleaned").items()}
+
     # a registration table whose key appears twice must not be published
-    folder = tempfile.mkdtemp(prefix="run-")
-    good.unionByName(good.limit(1)).write.mode("overwrite").parquet(f"{folder}/registration")
-    broken = {"registration": spark.read.parquet(f"{folder}/registration")}
-    checks = [check_unique(broken["registration"], ["dli_number"]), check_not_null(broken["registration"], ["dli_number"])]
+    good = pipeline.published(spark, root, "cleaned")["registration"]
+    twice = good.unionByName(good.limit(1))
+    checks = [check_unique(twice, ["dli_number"]), check_not_null(twice, ["dli_number"])]
     with pytest.raises(pipeline.ValidationError):
-        pipeline.validate_and_publish(spark, root, "cleaned", "broken", folder, broken, checks)
-    assert sorted(spark.table("cadet_cleaned.registration").inputFiles()) == before
+        pipeline.validate_and_publish(spark, root, "cleaned", "broken", {"registration": twice}, checks)
+    assert still_published() == before
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(pipeline, "publish", stop)
+    raw = {n: df for n, df in pipeline.published(spark, root, "raw").items()}
+    with pytest.raises(KeyboardInterrupt):
+        pipeline.load_cleaned(spark, raw, root, "stopped", pipeline.run_time(spark))
+    assert still_published() == before
+
+
+def test_stream_jobs_read_files_and_folders_and_resume(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for feed in FEED_ORDER:
+        if feed != "attendance":
+            os.symlink(f"{small_dir}/{feed}.parquet", f"{folder}/{feed}.parquet")
+    parts = split_feed(small_dir, "attendance", 20)  # enough batches for merged copies of the state
+    os.symlink(parts, f"{folder}/attendance.parquet")
+    for source in (small_dir, folder):
+        w = jobs.warehouse(spark, source)
+        for _ in range(2):  # the second call has nothing new to read
+            assert same_rows(jobs.attendance_stream_silver(spark, source), w.attendance.drop("dwh_create_date"))
+            assert same_rows(jobs.attendance_stream_cadet_year_counts(spark, source), reports.cadet_year_attendance_percentage(w.attendance))
+    assert same_rows(jobs.unit_stream_upsert(spark, small_dir), jobs.silver_ncc_unit(spark, small_dir).drop("dwh_create_date"))
+    assert same_rows(jobs.rank_stream_current_rank(spark, small_dir), jobs.cadet_current_rank(spark, small_dir))
+
+
+def test_csv_feeds(spark):
+    """Line ends of both kinds, doubled quotes, empty fields and a year that is no number."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = {
+        "camp_details": 'C1,DLI1,"CAT ""Camp"", Delhi",Goa,2024\r\nC2,,x,,twenty\r\nC3,DLI1,\\N,Goa ,2023\r\n',
+        "attendance": "A1,DLI1,2024-01-01,Present,Yes,No\nA2,DLI1,2024-01-02,P,,No\n",
+    }
+    for feed in FEED_ORDER:
+        end = "\r\n" if feed == "camp_details" else "\n"
+        with open(f"{folder}/{feed}.csv", "w", newline="") as f:
+            f.write(",".join(FEEDS[feed].names) + end + rows.get(feed, ""))
+    counts = {r["table_name"]: r["record_count"] for r in jobs.bronze_ingest(spark, folder, fmt="csv").collect()}
+    assert counts == {f: {"camp_details": 3, "attendance": 2}.get(f, 0) for f in FEED_ORDER}
+    camps = {r[0]: tuple(r)[1:] for r in read_feeds(spark, folder, "csv")["camp_details"].collect()}
+    assert camps == {"C1": ("DLI1", 'CAT "Camp", Delhi', "Goa", 2024), "C2": (None, "x", None, None), "C3": ("DLI1", None, "Goa ", 2023)}
+    assert [r["excused_leave"] for r in read_feeds(spark, folder, "csv")["attendance"].collect()] == ["No", "No"]

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from drillyard.operators.metrics import rounded_ratio
 from drillyard.plans import gold, reports, silver
 from drillyard.sources.feeds import FEEDS
 
@@ -51,7 +52,7 @@ def test_attendance_rules(spark):
         ("A5", "DLI22SDA000003", "2023-01-01", "P", None, None),       # unit without joining date
         (" A6", "DLI22SDA000001 ", "02/07/2022", " p ", "yes", "Y"),
     ])
-    att = {r["attendance_id"]: r for r in silver.clean_attendance(raw, unit, TS).collect()}
+    att = {r["attendance_id"]: r for r in silver.clean_attendance(silver.standardize_attendance(silver.attendance_survivors(raw)), unit, TS).collect()}
     assert set(att) == {"A2", "A6"}
     assert att["A2"]["attendance_status"] == "Present" and att["A2"]["late"] == "No"
     assert att["A6"]["parade_date"] == date(2022, 7, 2) and att["A6"]["excused"] == "Yes"
@@ -122,3 +123,22 @@ def test_absence_streaks(spark):
     got = {r["dli_number"]: r for r in reports.absence_streaks(att).collect()}
     assert (got["C1"]["longest_absent_streak"], got["C1"]["current_absent_streak"], got["C1"]["marks"]) == (3, 1, 8)
     assert (got["C2"]["longest_absent_streak"], got["C2"]["current_absent_streak"]) == (0, 0)
+
+
+def test_raw_spelling_of_the_compared_column_decides_last(spark):
+    """Versions that differ in the case of the compared column and in one later column:
+    the later column decides, though the other spelling is smaller as text."""
+    people = [("D1", n, *[None] * 5, p, *[None] * 8) for n, p in (("ANN LEE", "9000000002"), ("Ann Lee", "9000000001"))]
+    got = silver.clean_registration(feed(spark, "registration", people), TS).collect()
+    assert [(r["full_name"], r["alternate_mobile_number"]) for r in got] == [("Ann Lee", "9000000001")]
+    marks = [("A1", "D1", "2024-01-01", "PRESENT", "Yes", None), ("A1", "D1", "2024-01-01", "Present", "No", None)]
+    assert [r["late_status"] for r in silver.attendance_survivors(feed(spark, "attendance", marks)).collect()] == ["No"]
+    camps = [("C1", "D1", "CATC", "Goa", 2024), ("C1", "D1", "catc", "Goa", 2023)]
+    assert [r["camp_year"] for r in silver.camp_survivors(feed(spark, "camp_details", camps)).collect()] == [2023]
+
+
+def test_rounding_is_exact_for_large_groups(spark):
+    row = spark.createDataFrame([(3000, 20_000_003, 0)], "n long, d long, z long").select(
+        rounded_ratio("n", "d", 4).alias("down"), rounded_ratio("d", "d", 2, factor=100).alias("whole"), rounded_ratio("n", "z", 4).alias("none")
+    ).first()
+    assert (row["down"], row["whole"], row["none"]) == (Decimal("0.0001"), Decimal("100.00"), None)
