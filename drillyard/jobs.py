@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from drillyard.operators.graph import connected_components
 from drillyard.operators.joins import skew_split_join
-from drillyard.plans import feed_checks, gold, pipeline, reports, silver
+from drillyard.plans import feed_checks, gold, pipeline, profiles, reports, silver
 from drillyard.plans.warehouse import CadetWarehouse, run_time
-from drillyard.session import new_run_dir, warehouse_dir
+from drillyard.session import new_run_dir, save_table, warehouse_dir
 from drillyard.sources.feeds import FEED_ORDER
 from drillyard.streaming import feeds as streams
 
@@ -171,6 +171,10 @@ def unit_monthly_turnout(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.unit_monthly_turnout(w.attendance, w.ncc_unit)
 
 
+def unit_attendance_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.unit_attendance_trend(unit_monthly_turnout(spark, source_dir))
+
+
 def unit_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
     w = warehouse(spark, source_dir)
     return reports.unit_punctuality(w.attendance, w.ncc_unit)
@@ -288,6 +292,20 @@ def shared_contact_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.shared_contact_report(warehouse(spark, source_dir).registration)
 
 
+def _later_forms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/registration_versions.parquet")
+
+
+def cadet_profile_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contact values that differ between the forms of one cadet."""
+    return profiles.profile_changes(warehouse(spark, source_dir).feeds["registration"], _later_forms(spark, source_dir))
+
+
+def dim_cadet_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each cadet's registration with its dates, stored as a table."""
+    return save_table(profiles.cadet_history(warehouse(spark, source_dir).registration, _later_forms(spark, source_dir)), "dim_cadet_history")
+
+
 def cadet_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cadet ids linked, directly or through a chain, by a shared aadhaar,
     email or mobile, with the cluster's smallest id and size."""

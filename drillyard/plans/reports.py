@@ -159,6 +159,20 @@ def unit_monthly_turnout(attendance: DataFrame, unit: DataFrame) -> DataFrame:
     ).withColumn("present_share", share("present_marks", "marks"))
 
 
+def unit_attendance_trend(turnout: DataFrame) -> DataFrame:
+    """``unit_monthly_turnout`` with the Present share of the calendar month before, the
+    change since then, and 1 in ``is_falling`` where it fell. Without marks in the month
+    before there is nothing to compare with."""
+    before = Window.partitionBy("unit").orderBy("month")
+    last = F.when(F.lag("month").over(before) == F.add_months("month", -1), F.lag("present_share").over(before))
+    return turnout.select("unit", "month", "marks", "present_share", last.alias("previous_share")).withColumns(
+        {
+            "share_change": F.col("present_share") - F.col("previous_share"),
+            "is_falling": F.coalesce(F.col("present_share") < F.col("previous_share"), F.lit(False)).cast("int"),
+        }
+    )
+
+
 def unit_punctuality(attendance: DataFrame, unit: DataFrame) -> DataFrame:
     """Per unit and year: marks and the shares flagged late and excused."""
     per = _cadet_period_marks(attendance, F.year("parade_date"))

@@ -63,12 +63,9 @@ def registration_survivors(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_registration(raw: DataFrame, run_ts: datetime) -> DataFrame:
-    """One cleaned registration per cadet id: gender and college spellings
-    merged, dates parsed, phones reduced to their last ten digits, emails
-    lower-cased, other text trimmed."""
-    s = registration_survivors(raw)
-    return s.select(
+def clean_registration_columns() -> list:
+    """The cleaned values of a raw registration row."""
+    return [
         F.col(KEY).alias("dli_number"),
         trimmed("full_name").alias("full_name"),
         map_synonyms("gender", rules.GENDER).alias("gender"),
@@ -85,8 +82,14 @@ def clean_registration(raw: DataFrame, run_ts: datetime) -> DataFrame:
         map_synonyms("college", rules.COLLEGE).alias("college"),
         trimmed("course").alias("course"),
         trimmed("college_roll_number").alias("college_roll_number"),
-        _stamp(run_ts),
-    )
+    ]
+
+
+def clean_registration(raw: DataFrame, run_ts: datetime) -> DataFrame:
+    """One cleaned registration per cadet id: gender and college spellings
+    merged, dates parsed, phones reduced to their last ten digits, emails
+    lower-cased, other text trimmed."""
+    return registration_survivors(raw).select(*clean_registration_columns(), _stamp(run_ts))
 
 
 def enrollment_priority(status: str = "enrollment_status"):
