@@ -71,9 +71,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", F.get(named, x["kind"]), x["start"].cast("string"), x["end"].cast("string"))))
 
-    counts = [F.size(F.filter("secrets", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{secrets.KINDS[kind]}")
+
     rules = F.filter("secrets", lambda x: x["kind"] < 3)
-    return found.select("doc_id", *counts, F.sha2(joined(rules), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", count(0), count(1), count(2), F.sha2(joined(rules), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 
 
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
