@@ -1,6 +1,5 @@
 """Jobs compared with their reference SQL on DuckDB over the same feeds."""
 
-import math
 from decimal import Decimal
 
 import duckdb
