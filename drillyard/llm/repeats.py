@@ -7,8 +7,8 @@ neither sortable in one place nor needed: only text that two documents share mat
 2. Every window of ``length`` bytes names an anchor, the 16-byte string in it with the
    smallest hash. Equal windows name equal anchors, so a window can only be repeated if
    its anchor occurs in two documents. Anchors are counted by hash bucket.
-3. The stretches of text under shared anchors go to their anchor's bucket, equal ones
-   of a block once. Each bucket builds a suffix array of its stretches in two stages:
+3. Whole copies of a text are found by digest and set aside. Of all others the stretches
+   under shared anchors go to their anchor's bucket, equal ones of a block once. Each bucket builds a suffix array of its stretches in two stages:
    suffixes smaller than their successor are sorted directly, all others follow from one
    scan over the buckets of first bytes. Adjacent suffixes with ``length`` bytes in common
    form a group, and the smallest document in it owns the passage.
@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +49,28 @@ def _words(data: np.ndarray, length: int) -> np.ndarray:
     return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view(">u8")[:, 0].astype(np.uint64)
 
 
-def suffix_order(data: np.ndarray, length: int, words: np.ndarray | None = None) -> np.ndarray:
-    """All positions of ``data``, ordered by at least the first ``length`` bytes from there on."""
+def _sorted_by_words(places: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
+    """Places by the ``length`` bytes from there on: by their first word, and those that
+    are still equal by the next one."""
+    order = places[np.argsort(words[places], kind="stable")]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = words[order[1:]] != words[order[:-1]]
+    for k in range(8, length, 8):
+        group = np.cumsum(new, dtype=np.int32) - 1
+        tied = np.flatnonzero(np.bincount(group, minlength=1)[group] > 1)
+        if not len(tied):
+            break
+        group, places = group[tied], order[tied]
+        by_word = np.argsort(words[places + k], kind="stable")
+        by_word = by_word[np.argsort(group[by_word], kind="stable")]
+        order[tied] = places = places[by_word]
+        new[tied[1:]] |= words[places[1:] + k] != words[places[:-1] + k]
+    return order
+
+
+def suffix_order(data: np.ndarray, length: int, wanted: np.ndarray | None = None, words: np.ndarray | None = None) -> np.ndarray:
+    """Positions of ``data``, ordered by at least the first ``length`` bytes from there on:
+    all of them, or those marked in ``wanted`` and what their order follows from."""
     n = len(data)
     if not n:
         return np.zeros(0, np.int64)
@@ -58,11 +79,19 @@ def suffix_order(data: np.ndarray, length: int, words: np.ndarray | None = None)
     differs = np.flatnonzero(np.append(data[1:] != data[:-1], True))
     falls = np.append(data[1:] < data[:-1], True)[differs]
     larger = np.repeat(falls, np.diff(differs, prepend=-1))
-    small = np.flatnonzero(~larger)
-    small = small[np.lexsort([words[small + k] for k in reversed(range(0, length, 8))])]
+    if wanted is not None:
+        # A larger suffix takes its order from those up to the next smaller one.
+        place = np.arange(n)
+        last = np.minimum.accumulate(np.where(larger, n - 1, place)[::-1])[::-1][wanted]
+        needed = np.cumsum(np.bincount(place[wanted], minlength=n + 1) - np.bincount(last + 1, minlength=n + 1))[:-1] > 0
+        small, larger = np.flatnonzero(~larger & needed), larger & needed
+    else:
+        small = np.flatnonzero(~larger)
+    small = _sorted_by_words(small, words, length)
     first = np.searchsorted(data[small], np.arange(257))
     waiting: dict[int, list[np.ndarray]] = defaultdict(list)
-    waiting[int(data[-1])].append(np.array([n - 1]))
+    if larger[-1]:
+        waiting[int(data[-1])].append(np.array([n - 1]))
     order = []
 
     def scan(done: np.ndarray, byte: int) -> np.ndarray:
@@ -89,24 +118,24 @@ def suffix_order(data: np.ndarray, length: int, words: np.ndarray | None = None)
             wave = scan(wave, byte)
         if first[byte] < first[byte + 1]:
             scan(small[first[byte] : first[byte + 1]], byte)
-    return np.concatenate(order)
+    return np.concatenate(order) if order else small
 
 
 def owners(data: np.ndarray, starts: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
     """For each start, in order of position, the smallest ``owner`` among the starts that are
     followed by the same ``length`` bytes."""
     words = _words(data, length)
-    wanted = np.full(len(data), -1, np.int64)
-    wanted[starts] = np.arange(len(starts))
-    order = suffix_order(data, length, words)
-    order = order[wanted[order] >= 0]
+    number = np.full(len(data), -1, np.int64)
+    number[starts] = np.arange(len(starts))
+    order = suffix_order(data, length, number >= 0, words)
+    order = order[number[order] >= 0]
     common = np.ones(max(len(order) - 1, 0), dtype=bool)
     for k in [*range(0, length - 8, 8), length - 8]:
         common &= words[order[1:] + k] == words[order[:-1] + k]
     group = np.concatenate([[0], np.flatnonzero(~common) + 1])
-    least = np.minimum.reduceat(owner[wanted[order]], group)
+    least = np.minimum.reduceat(owner[number[order]], group)
     found = np.empty_like(owner)
-    found[wanted[order]] = np.repeat(least, np.diff(np.append(group, len(order))))
+    found[number[order]] = np.repeat(least, np.diff(np.append(group, len(order))))
     return found
 
 
@@ -163,6 +192,27 @@ def _by_bucket(anchors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(bucket[part[0]]), part
 
 
+def _digests(length: int):
+    """(digest, id, block, place in it) of every text long enough to be a repeat as a whole."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for row in rows.to_pylist():
+                data, offsets, ids = unpack(row)
+                long = np.flatnonzero(np.diff(offsets) >= length)
+                made = [hashlib.blake2b(data[offsets[k] : offsets[k + 1]], digest_size=16).digest() for k in long]
+                yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary()), pa.array(ids[long]), pa.array(np.full(len(long), row["block"])), pa.array(long)], names=["digest", "id", "block", "place"])
+
+    return run
+
+
+def _whole_copies(blocks: DataFrame, length: int) -> DataFrame:
+    """For each block the places of its texts that a smaller id has in full."""
+    texts = blocks.mapInArrow(_digests(length), "digest binary, id bigint, block bigint, place bigint")
+    first = texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    return texts.join(first, "digest").filter("id > first").groupBy("block").agg(F.collect_list("place").alias("copies"))
+
+
 def _count_anchors(length: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -199,12 +249,19 @@ def _shared_anchors(rows: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(made, schema=pa.schema([("block", pa.int64()), ("shared", pa.binary())]))
 
 
+def _is_copy(row: dict, ids: np.ndarray) -> np.ndarray:
+    copy = np.zeros(len(ids), dtype=bool)
+    copy[row["copies"] or []] = True
+    return copy
+
+
 def _distinct_stretches(row: dict, length: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Stretches, np.ndarray]:
     """A block's bytes, offsets and ids, its stretches under shared anchors in order of anchor,
-    and the number of each one's text among the different ones."""
+    and the number of each one's text among the different ones. Whole copies are left out."""
     data, offsets, ids = unpack(row)
     hasher = SpanHasher(data)
     runs = _stretches(hasher, offsets, length, buckets)
+    runs = runs.pick(~_is_copy(row, ids)[runs.texts])
     shared = np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in row["shared"]]))
     runs = runs.pick(shared[np.minimum(np.searchsorted(shared, runs.anchors), len(shared) - 1)] == runs.anchors)
     runs = runs.pick(np.argsort(runs.anchors, kind="stable"))
@@ -218,6 +275,7 @@ def _distinct_stretches(row: dict, length: int, buckets: int) -> tuple[np.ndarra
 
 def _send_stretches(length: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
         for rows in batches:
             for row in rows.to_pylist():
                 data, _, ids, runs, number = _distinct_stretches(row, length, buckets)
@@ -233,7 +291,7 @@ def _send_stretches(length: int, buckets: int):
                     own = np.repeat(runs.starts[first[a:b]] - (ends[a:b] - size[a:b]), size[a:b]) + np.arange(ends[a] - size[a], ends[b - 1])
                     made.append({
                         "bucket": bucket, "block": row["block"], "first": int(a), "sizes": size[a:b].astype(np.int32).tobytes(),
-                        "low": low[a:b].tobytes(), "high": high[a:b].tobytes(), "data": data[own].tobytes(),
+                        "low": low[a:b].tobytes(), "high": high[a:b].tobytes(), "data": packer.compress(data[own].tobytes()),
                     })
                 if made:
                     yield pa.RecordBatch.from_pylist(made)
@@ -252,7 +310,7 @@ def _owned_passages(length: int):
         low, high = (np.concatenate([np.frombuffer(p[k], np.int64) for p in parts]) for k in ("low", "high"))
         part = np.repeat(np.arange(len(parts)), [len(x) for x in sizes])
         number = np.concatenate([p["first"] + np.arange(len(x)) for p, x in zip(parts, sizes, strict=True)])
-        data = np.frombuffer(b"".join(p["data"] for p in parts), np.uint8)
+        data = np.frombuffer(b"".join(zstandard.decompress(p["data"]) for p in parts), np.uint8)
         begin = np.cumsum(size) - size
         windows = size - length + 1
         stretch = np.repeat(np.arange(len(size)), windows)
@@ -276,7 +334,7 @@ def _removed(row: dict, length: int, buckets: int) -> tuple[np.ndarray, np.ndarr
     """A block's bytes, offsets and ids, and which bytes to remove."""
     if not row["owned"]:
         data, offsets, ids = unpack(row)
-        return data, offsets, ids, np.zeros(len(data), dtype=bool)
+        return data, offsets, ids, np.repeat(_is_copy(row, ids), np.diff(offsets))
     data, offsets, ids, runs, number = _distinct_stretches(row, length, buckets)
     owned = np.concatenate([np.frombuffer(x, np.int64).reshape(-1, 4) for x in row["owned"]])
     owned = owned[np.argsort(owned[:, 0], kind="stable")]
@@ -287,7 +345,7 @@ def _removed(row: dict, length: int, buckets: int) -> tuple[np.ndarray, np.ndarr
     later = ids[runs.texts[stretch]] > entry[:, 3]
     start = runs.starts[stretch[later]]
     change = np.bincount(start + entry[later, 1], minlength=len(data) + 1) - np.bincount(start + entry[later, 2] + length - 1, minlength=len(data) + 1)
-    return data, offsets, ids, np.cumsum(change)[:-1] > 0
+    return data, offsets, ids, (np.cumsum(change)[:-1] > 0) | np.repeat(_is_copy(row, ids), np.diff(offsets))
 
 
 def _cut(length: int, buckets: int):
@@ -326,11 +384,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "do
     buckets = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
     counted = blocks.mapInArrow(_count_anchors(length, buckets), "bucket bigint, block bigint, anchors binary, several binary")
     shared = counted.groupBy("bucket").applyInArrow(_shared_anchors, "block bigint, shared binary")
-    shared = save_table(shared.groupBy("block").agg(F.collect_list("shared").alias("shared")), "shared_anchors")
+    shared = shared.groupBy("block").agg(F.collect_list("shared").alias("shared")).join(_whole_copies(blocks, length), "block", "left")
+    shared = save_table(shared, "shared_anchors")
     sent = blocks.join(shared, "block").mapInArrow(
         _send_stretches(length, buckets), "bucket bigint, block bigint, first bigint, sizes binary, low binary, high binary, data binary"
     )
     owned = sent.groupBy("bucket").applyInArrow(_owned_passages(length), "block bigint, owned binary")
     owned = owned.groupBy("block").agg(F.collect_list("owned").alias("owned"))
-    found = blocks.join(shared.join(owned, "block"), "block", "left")
+    found = blocks.join(shared.join(owned, "block", "left"), "block", "left")
     return found.mapInArrow(_cut(length, buckets), "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumnRenamed("id", id_col)

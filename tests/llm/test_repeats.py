@@ -29,6 +29,10 @@ def test_suffix_order(text):
     assert sorted(order) == list(range(len(text)))
     keys = [text[p : p + 24].ljust(24, b"\x00") for p in order]
     assert keys == sorted(keys)
+    wanted = np.arange(len(text)) % 3 == 1
+    some = [p for p in repeats.suffix_order(data, 24, wanted).tolist() if wanted[p]]
+    assert sorted(some) == np.flatnonzero(wanted).tolist()
+    assert [text[p : p + 24].ljust(24, b"\x00") for p in some] == sorted(text[p : p + 24].ljust(24, b"\x00") for p in some)
 
 
 @pytest.mark.parametrize("length", [50, 17])
@@ -46,3 +50,9 @@ def test_no_documents_and_no_repeats(documents, spark):
     assert repeats.remove_repeats(documents.filter(F.lit(False))).count() == 0
     alone = spark.createDataFrame([(1, "x" * 200), (None, "x" * 200)], "doc_id bigint, text string")
     assert [(r["n_removed"], len(r["kept"])) for r in repeats.remove_repeats(alone).collect()] == [(0, 200)]
+
+
+def test_rows_that_share_an_id(spark):
+    passage, other = "".join(map(str, range(100, 140))), "".join(map(str, range(500, 540)))
+    rows = spark.createDataFrame([(1, passage), (2, passage), (2, other), (2, other + "!")], "doc_id bigint, text string")
+    assert sorted((r["doc_id"], r["n_removed"]) for r in repeats.remove_repeats(rows.coalesce(1)).collect()) == [(1, 0), (2, 0), (2, 0), (2, 120)]
