@@ -210,6 +210,8 @@ def _whole_copies(blocks: DataFrame, length: int) -> DataFrame:
     """For each block the places of its texts that a smaller id has in full."""
     texts = blocks.mapInArrow(_digests(length), "digest binary, id bigint, block bigint, place bigint")
     first = texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    # Stored, so that the join can split a text with very many copies over several tasks.
+    first = save_table(first, "copied_texts")
     return texts.join(first, "digest").filter("id > first").groupBy("block").agg(F.collect_list("place").alias("copies"))
 
 
