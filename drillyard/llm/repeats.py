@@ -7,6 +7,9 @@ neither sortable in one place nor needed: only text that two documents share mat
 2. Every window of ``length`` bytes names an anchor, the 16-byte string in it with the
    smallest hash. Equal windows name equal anchors, so a window can only be repeated if
    its anchor occurs in two documents. Anchors are counted by hash bucket.
+   Strings with very many different surroundings, such as the end of a line that most
+   documents have, are passed over, as all text around an anchor meets in one bucket. A
+   sample finds them. A window of nothing else is its own anchor.
 3. Whole copies of a text are found by digest and set aside. Of all others the stretches
    under shared anchors go to their anchor's bucket, equal ones of a block once. Each bucket builds a suffix array of its stretches in two stages:
    suffixes smaller than their successor are sorted directly, all others follow from one
@@ -29,12 +32,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drillyard.llm.blocks import text_blocks, unpack
-from drillyard.llm.textbytes import SpanHasher, mixed, rows_of
+from drillyard.llm.textbytes import FeatureTable, SpanHasher, mixed, rows_of
 from drillyard.session import save_table
 
 LENGTH = 50
 #: Text for which there is one bucket of anchors.
 BUCKET_BYTES = 4 << 20
+#: One in so many places is looked at to find strings that are no good as anchors: those
+#: seen there in at least so many different surroundings.
+SAMPLE_EVERY = 1024
+CROWDED = 8
 
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -155,14 +162,47 @@ class _Stretches:
         return _Stretches(self.starts[kept], self.counts[kept], self.anchors[kept], self.texts[kept])
 
 
-def _stretches(hasher: SpanHasher, offsets: np.ndarray, length: int, buckets: int) -> _Stretches:
-    n, gram = int(offsets[-1]), min(16, length // 2)
+def _anchor_size(length: int) -> int:
+    return min(16, length // 2)
+
+
+def _sampled_surroundings(length: int, every: int):
+    """Hashes of the strings at some places, and of all text that can share a window with each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = _anchor_size(length)
+        for rows in batches:
+            for row in rows.to_pylist():
+                data, offsets, _ = unpack(row)
+                chance = np.random.default_rng(row["block"])
+                place = chance.integers(0, max(len(data), 1), chance.binomial(len(data), 1 / every))
+                text = rows_of(place, offsets)
+                whole = place + gram <= offsets[text + 1]
+                place, text = place[whole], text[whole]
+                hasher = SpanHasher(data)
+                around = hasher(np.maximum(place + gram - length, offsets[text]), np.minimum(place + length, offsets[text + 1]))
+                yield pa.RecordBatch.from_arrays([pa.array(hasher(place, place + gram).view(np.int64)), pa.array(around.view(np.int64))], names=["string", "around"])
+
+    return run
+
+
+def _crowded_strings(blocks: DataFrame, length: int) -> np.ndarray:
+    """Hashes of the strings that have very many different surroundings. Which ones the
+    sample finds decides where text is compared, not what is found."""
+    seen = blocks.mapInArrow(_sampled_surroundings(length, SAMPLE_EVERY), "string bigint, around bigint").distinct()
+    crowded = seen.groupBy("string").count().filter(F.col("count") >= CROWDED).select("string")
+    return crowded.toArrow().column("string").to_numpy().view(np.uint64)
+
+
+def _stretches(hasher: SpanHasher, offsets: np.ndarray, length: int, buckets: int, crowded: FeatureTable) -> _Stretches:
+    n, gram = int(offsets[-1]), _anchor_size(length)
     if n < length:
         none = np.zeros(0, np.int64)
         return _Stretches(none, none, none.astype(np.uint64), none)
     place = np.arange(n - gram + 1)
     hashes = hasher(place, place + gram)
     least = (hashes & ~_LOW) | place.astype(np.uint64)
+    least[crowded.find(hashes) >= 0] |= ~_LOW
     reach, window = 1, length - gram + 1
     while reach < window:
         step = min(reach, window - reach)
@@ -179,7 +219,10 @@ def _stretches(hasher: SpanHasher, offsets: np.ndarray, length: int, buckets: in
     new[1:] &= (at[1:] != at[:-1]) | ~inside[:-1]
     starts = np.flatnonzero(new)
     run = np.cumsum(new)[inside] - 1
-    spread = mixed(hashes[at[starts]])  # the bucket above, 32 bits to tell its anchors apart below
+    names = hashes[at[starts]]
+    alone = np.flatnonzero(least[starts] >> _HALF == _LOW)  # only crowded strings: each window is a run
+    names[alone] = hasher(starts[alone], starts[alone] + length)
+    spread = mixed(names)  # the bucket above, 32 bits to tell its anchors apart below
     anchors = (((spread >> _HALF) % np.uint64(buckets)) << _HALF) | (spread & _LOW)
     return _Stretches(starts, np.bincount(run, minlength=len(starts)), anchors, rows_of(starts, offsets))
 
@@ -215,12 +258,13 @@ def _whole_copies(blocks: DataFrame, length: int) -> DataFrame:
     return texts.join(first, "digest").filter("id > first").groupBy("block").agg(F.collect_list("place").alias("copies"))
 
 
-def _count_anchors(length: int, buckets: int):
+def _count_anchors(length: int, buckets: int, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        avoided = FeatureTable(crowded)
         for rows in batches:
             for row in rows.to_pylist():
                 data, offsets, _ = unpack(row)
-                runs = _stretches(SpanHasher(data), offsets, length, buckets)
+                runs = _stretches(SpanHasher(data), offsets, length, buckets, avoided)
                 _, first = np.unique(mixed(runs.anchors + (runs.texts.astype(np.uint64) << np.uint64(20))), return_index=True)
                 anchors, texts = np.unique(runs.anchors[first], return_counts=True)
                 made = [
@@ -257,12 +301,12 @@ def _is_copy(row: dict, ids: np.ndarray) -> np.ndarray:
     return copy
 
 
-def _distinct_stretches(row: dict, length: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Stretches, np.ndarray]:
+def _distinct_stretches(row: dict, length: int, buckets: int, crowded: FeatureTable) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Stretches, np.ndarray]:
     """A block's bytes, offsets and ids, its stretches under shared anchors in order of anchor,
     and the number of each one's text among the different ones. Whole copies are left out."""
     data, offsets, ids = unpack(row)
     hasher = SpanHasher(data)
-    runs = _stretches(hasher, offsets, length, buckets)
+    runs = _stretches(hasher, offsets, length, buckets, crowded)
     runs = runs.pick(~_is_copy(row, ids)[runs.texts])
     shared = np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in row["shared"]]))
     runs = runs.pick(shared[np.minimum(np.searchsorted(shared, runs.anchors), len(shared) - 1)] == runs.anchors)
@@ -275,12 +319,12 @@ def _distinct_stretches(row: dict, length: int, buckets: int) -> tuple[np.ndarra
     return data, offsets, ids, runs, number[kind]
 
 
-def _send_stretches(length: int, buckets: int):
+def _send_stretches(length: int, buckets: int, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=3)
+        packer, avoided = zstandard.ZstdCompressor(level=3), FeatureTable(crowded)
         for rows in batches:
             for row in rows.to_pylist():
-                data, _, ids, runs, number = _distinct_stretches(row, length, buckets)
+                data, _, ids, runs, number = _distinct_stretches(row, length, buckets, avoided)
                 _, first = np.unique(number, return_index=True)
                 low, high = np.full(len(first), np.iinfo(np.int64).max), np.full(len(first), np.iinfo(np.int64).min)
                 np.minimum.at(low, number, ids[runs.texts])
@@ -332,12 +376,12 @@ def _owned_passages(length: int):
     return run
 
 
-def _removed(row: dict, length: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _removed(row: dict, length: int, buckets: int, crowded: FeatureTable) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A block's bytes, offsets and ids, and which bytes to remove."""
     if not row["owned"]:
         data, offsets, ids = unpack(row)
         return data, offsets, ids, np.repeat(_is_copy(row, ids), np.diff(offsets))
-    data, offsets, ids, runs, number = _distinct_stretches(row, length, buckets)
+    data, offsets, ids, runs, number = _distinct_stretches(row, length, buckets, crowded)
     owned = np.concatenate([np.frombuffer(x, np.int64).reshape(-1, 4) for x in row["owned"]])
     owned = owned[np.argsort(owned[:, 0], kind="stable")]
     # Every stretch meets all entries for its text.
@@ -350,11 +394,12 @@ def _removed(row: dict, length: int, buckets: int) -> tuple[np.ndarray, np.ndarr
     return data, offsets, ids, (np.cumsum(change)[:-1] > 0) | np.repeat(_is_copy(row, ids), np.diff(offsets))
 
 
-def _cut(length: int, buckets: int):
+def _cut(length: int, buckets: int, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        avoided = FeatureTable(crowded)
         for rows in batches:
             for row in rows.to_pylist():
-                data, offsets, ids, gone = _removed(row, length, buckets)
+                data, offsets, ids, gone = _removed(row, length, buckets, avoided)
                 begins = gone.copy()
                 begins[1:] &= ~gone[:-1]
                 begins[offsets[:-1][offsets[:-1] < len(data)]] |= gone[offsets[:-1][offsets[:-1] < len(data)]]
@@ -384,14 +429,15 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "do
         raise ValueError("passages must have 16 bytes or more")
     blocks = text_blocks(documents, id_col, text_col)
     buckets = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
-    counted = blocks.mapInArrow(_count_anchors(length, buckets), "bucket bigint, block bigint, anchors binary, several binary")
+    crowded = _crowded_strings(blocks, length)
+    counted = blocks.mapInArrow(_count_anchors(length, buckets, crowded), "bucket bigint, block bigint, anchors binary, several binary")
     shared = counted.groupBy("bucket").applyInArrow(_shared_anchors, "block bigint, shared binary")
     shared = shared.groupBy("block").agg(F.collect_list("shared").alias("shared")).join(_whole_copies(blocks, length), "block", "left")
     shared = save_table(shared, "shared_anchors")
     sent = blocks.join(shared, "block").mapInArrow(
-        _send_stretches(length, buckets), "bucket bigint, block bigint, first bigint, sizes binary, low binary, high binary, data binary"
+        _send_stretches(length, buckets, crowded), "bucket bigint, block bigint, first bigint, sizes binary, low binary, high binary, data binary"
     )
     owned = sent.groupBy("bucket").applyInArrow(_owned_passages(length), "block bigint, owned binary")
     owned = owned.groupBy("block").agg(F.collect_list("owned").alias("owned"))
     found = blocks.join(shared.join(owned, "block", "left"), "block", "left")
-    return found.mapInArrow(_cut(length, buckets), "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumnRenamed("id", id_col)
+    return found.mapInArrow(_cut(length, buckets, crowded), "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumnRenamed("id", id_col)

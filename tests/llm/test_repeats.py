@@ -56,3 +56,28 @@ def test_rows_that_share_an_id(spark):
     passage, other = "".join(map(str, range(100, 140))), "".join(map(str, range(500, 540)))
     rows = spark.createDataFrame([(1, passage), (2, passage), (2, other), (2, other + "!")], "doc_id bigint, text string")
     assert sorted((r["doc_id"], r["n_removed"]) for r in repeats.remove_repeats(rows.coalesce(1)).collect()) == [(1, 0), (2, 0), (2, 0), (2, 120)]
+
+
+def test_a_line_in_every_document_does_not_meet_in_one_place(spark, monkeypatch):
+    """Invented texts: one line, with other words before and after it each time."""
+    line = "All rights reserved. No part of this page may be copied or sold."
+    chance = np.random.default_rng(5)
+
+    def words():
+        return "".join(chance.choice(list("abcdefghijklmnopqrstuvwxyz "), 90))
+
+    texts = {k: words() + line + words() for k in range(3000)}
+    compare, most = repeats.owners, 60_000
+
+    def bounded(data, starts, owner, length):
+        if len(data) > most:
+            raise MemoryError(f"{len(data)} bytes in one bucket")
+        return compare(data, starts, owner, length)
+
+    monkeypatch.setattr(repeats, "owners", bounded)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 1 << 14)
+    monkeypatch.setattr(repeats, "SAMPLE_EVERY", 8, raising=False)
+    wanted = expected(texts, 50)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(4)
+    for r in repeats.remove_repeats(documents).collect():
+        assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == wanted[r["doc_id"]]
