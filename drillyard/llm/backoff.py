@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +30,15 @@ MIN_COUNT = 2
 #: Text for which there is one bucket of the count table.
 BUCKET_BYTES = 4 << 20
 
-_HALF = np.uint64(32)
-_LOW = np.uint64(0xFFFFFFFF)
+#: Bits of hash that tell n-grams apart: among billions of them a few pairs meet at most.
+KEY_BITS = 62
 
+_packer = zstandard.ZstdCompressor(level=1)
 
-def _grams(data: np.ndarray, offsets: np.ndarray, order: int, buckets: int) -> tuple[list[np.ndarray], np.ndarray]:
+
+def _grams(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Keys of the 1-grams to n-grams that end at each word (0 where the text has too few
-    words before it), and each word's text. The bucket is in a key's upper half."""
+    words before it), and each word's text."""
     data = LOWER[data]
     starts, ends = spans(WORD_BYTES[data], offsets)
     text, word = rows_of(starts, offsets), SpanHasher(data)(starts, ends)
@@ -46,19 +49,18 @@ def _grams(data: np.ndarray, offsets: np.ndarray, order: int, buckets: int) -> t
         whole = np.zeros(len(word), dtype=bool)
         whole[n - 1 :] = text[n - 1 :] == text[: len(text) - n + 1]
         run = np.where(whole, longer, 0)
-        key = (((run >> _HALF) % np.uint64(buckets)) << _HALF) | (run & _LOW)
-        keys.append(np.where(whole, np.maximum(key, 1), 0))
+        keys.append(np.where(whole, np.maximum(run >> np.uint64(64 - KEY_BITS), 1), 0))
     return keys, text
 
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Bytes of equal weight side by side, only as many as the largest number needs."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+    return bytes([width]) + _packer.compress(np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes())
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     numbers = np.zeros((planes.shape[1], 8), np.uint8)
     numbers[:, : packed[0]] = planes.T
     return numbers.view("<u8")[:, 0]
@@ -71,14 +73,17 @@ def _asked(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ask(order: int, buckets: int):
+    # Each bucket has an equal range of keys.
+    least = np.array([(k << KEY_BITS) // buckets for k in range(buckets)], np.uint64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for row in rows.to_pylist():
                 data, offsets, _ = unpack(row)
-                keys, counts = _asked(_grams(data, offsets, order, buckets)[0])
-                edges = np.searchsorted(keys, np.arange(buckets + 1).astype(np.uint64) << _HALF)
+                keys, counts = _asked(_grams(data, offsets, order)[0])
+                edges = np.append(np.searchsorted(keys, least), len(keys))
                 made = [
-                    {"bucket": bucket, "block": row["block"], "keys": _packed(np.diff(keys[a:b] & _LOW, prepend=np.uint64(0))), "counts": _packed(counts[a:b])}
+                    {"bucket": bucket, "block": row["block"], "keys": _packed(np.diff(keys[a:b], prepend=least[bucket])), "counts": _packed(counts[a:b])}
                     for bucket, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True))
                     if a < b
                 ]
@@ -99,12 +104,12 @@ def _answer(rows: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(made)
 
 
-def _score(order: int, buckets: int, words: int, backoff: float, min_count: int):
+def _score(order: int, words: int, backoff: float, min_count: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for row in rows.to_pylist():
                 data, offsets, ids = unpack(row)
-                keys, text = _grams(data, offsets, order, buckets)
+                keys, text = _grams(data, offsets, order)
                 asked, _ = _asked(keys)
                 answers = sorted(row["answers"] or [], key=lambda x: x["bucket"])
                 counts = np.concatenate([np.zeros(1), *(_unpacked(x["counts"]) for x in answers)])
@@ -128,15 +133,14 @@ def backoff_scores(
 
     Counts cover all documents. Words are runs of letters and digits, A-Z in lower case.
     Ids are integers; rows without one are left out. Null texts have no words; repeated rows
-    are counted and scored each. Within a bucket n-grams are told apart by 32 bits of their
-    hash, so a few in ten thousand share a count with another."""
+    are counted and scored each."""
     blocks = text_blocks(documents, id_col, text_col)
     buckets = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
     asked = blocks.mapInArrow(_ask(order, buckets), "bucket bigint, block bigint, keys binary, counts binary")
     answers = asked.groupBy("bucket").applyInArrow(_answer, "block bigint, bucket bigint, counts binary")
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "counts")).alias("answers"))
     scored = blocks.join(answers, "block", "left").mapInArrow(
-        _score(order, buckets, word_count(blocks), backoff, min_count), "id bigint, n_words bigint, log_score double"
+        _score(order, word_count(blocks), backoff, min_count), "id bigint, n_words bigint, log_score double"
     )
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))).alias("perplexity"))
 

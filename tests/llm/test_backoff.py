@@ -2,7 +2,10 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from drillyard.llm import backoff
@@ -38,3 +41,13 @@ def test_scores_match_counting_in_one_place(documents, texts, order, monkeypatch
 
 def test_no_documents(documents):
     assert backoff.backoff_scores(documents.filter(F.lit(False))).count() == 0
+
+
+def test_different_words_have_counts_of_their_own():
+    """400,000 different words in one bucket, each once."""
+    data = np.frombuffer(" ".join(map(str, range(400_000))).encode(), np.uint8)
+    row = {"block": 0, "ids": np.zeros(1, np.int64).tobytes(), "offsets": np.array([0, len(data)]).tobytes(), "data": zstandard.compress(data.tobytes())}
+    asked = next(backoff._ask(1, 1)(iter([pa.RecordBatch.from_pylist([row])])))
+    counts = backoff._unpacked(backoff._answer(pa.Table.from_batches([asked]))["counts"][0].as_py())
+    assert len(counts) == 400_000
+    assert counts.max() == 1
