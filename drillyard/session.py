@@ -14,6 +14,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,3 +99,21 @@ def save_table(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``save_table``, for a table that is only needed inside the ``with`` block: its
+    files are deleted at the end, so nothing that is still to run may read it."""
+    path = new_run_dir(df.sparkSession, purpose)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        _delete_own(df.sparkSession, path)
+
+
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that ``new_run_dir`` named in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
