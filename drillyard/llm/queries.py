@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drillyard.llm import backoff, decontaminate, epsilon_grid, pieces, quality, repeats, secrets, simhash, toxicity, url_rules
+from drillyard.llm import backoff, decontaminate, epsilon_grid, phrases, pieces, quality, repeats, secrets, shards, simhash, toxicity, url_rules
 from drillyard.llm.labelled import held_out
 
 
@@ -121,3 +121,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Trigram stupid-backoff score of every document under counts from all of them:
     doc_id, n_words, log_score and perplexity."""
     return backoff.backoff_scores(_table(spark, folder, "documents"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal size: doc_id, size (bytes of the
+    text and 16), text_crc32, law (``bytes``: what the shards share evenly), shard, slot, and
+    grown_shard (null, as a further shard would move every cut)."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    placed = shards.cut_into_shards(documents, shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language, from 100
+    occurrences: lang, rank, phrase, a, l, r, n and score."""
+    return phrases.collocations(phrases.count_phrases(_table(spark, folder, "documents"), min_count=100), most=2000)
