@@ -31,7 +31,7 @@ MIN_COUNT = 100
 #: Pointers that one task sorts, about. A prefix with more is routed by one more word.
 TASK_POINTERS = 1 << 19
 #: Text worked on at a time; equal pointers in it travel as one.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
