@@ -30,8 +30,6 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 #: Pointers that one task sorts, about. A prefix with more is routed by one more word.
 TASK_POINTERS = 1 << 19
-#: Text worked on at a time; equal pointers in it travel as one.
-SLICE_BYTES = 4 << 20
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -67,7 +65,7 @@ class _Words:
         first, last = spans(_IN_WORD[data], offsets)
         row = rows_of(first, offsets)
         # Words are in one piece if no break and no new text lies between them.
-        piece = np.cumsum(_BREAK[data], dtype=np.int64)[first] + row
+        piece = np.searchsorted(np.flatnonzero(_BREAK[data]), first) + row
         self.follows = piece[1:] == piece[:-1]
         self.names, code = np.unique([x or "" for x in languages], return_inverse=True)
         self.language = code[row]
@@ -106,7 +104,7 @@ class _Words:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
-    for rows, data, offsets in slices(batches, "text", SLICE_BYTES):
+    for rows, data, offsets in slices(batches, "text"):
         found = _Words(data, offsets, rows.column("lang").to_pylist())
         if len(found.hash):
             yield found
