@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drillyard.llm.textbytes import LOWER, SpanHasher, mixed, rows_of, slices, spans, text_slices
+from drillyard.operators.joins import skew_split_join
 from drillyard.session import save_table
 
 MAX_WORDS = 5
 MIN_COUNT = 100
 #: Pointers that one task sorts, about. A prefix with more is routed by one more word.
-TASK_POINTERS = 1 << 19
+TASK_POINTERS = 1 << 18
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -247,7 +248,8 @@ def _scored(counts: DataFrame) -> DataFrame:
     cuts = counts.filter("words > 1").select("lang", "phrase", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
     cuts = cuts.withColumn("first", F.expr("substring_index(phrase, ' ', k)")).withColumn("rest", F.expr("substring(phrase, length(first) + 2)"))
     cuts = cuts.join(part.withColumnsRenamed({"part": "first", "n_part": "l"}), ["lang", "first"]).join(part.withColumnsRenamed({"part": "rest", "n_part": "r"}), ["lang", "rest"])
-    cuts = cuts.join(part.filter("part = ''").select("lang", F.col("n_part").alias("n")), "lang")
+    # One language may hold most phrases.
+    cuts = skew_split_join(cuts, part.filter("part = ''").select("lang", F.col("n_part").alias("n")), ["lang"])
     exact = {c: F.col(c).cast("decimal(18,0)") for c in ("a", "n", "l", "r")}
     cuts = cuts.withColumns({"above": exact["a"] * exact["n"] * 1000, "below": exact["l"] * exact["r"]}).withColumn("score", F.expr("above div below"))
     weakest = cuts.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "l", "r", "n", "a")).alias("cut"))
