@@ -31,6 +31,8 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 #: Pointers that one task sorts, about. A prefix with more is routed by one more word.
 TASK_POINTERS = 1 << 18
+#: Text worked on at a time; equal pointers in it travel as one.
+SLICE_BYTES = 1 << 20
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -42,7 +44,7 @@ class KeySet:
     """A set of 64-bit keys as a bitmap of fixed size, whatever their number. It may claim
     to hold a key that it doesn't, never the reverse."""
 
-    BITS = 26
+    BITS = 24
 
     def __init__(self, keys: DataFrame):
         slot = F.shiftrightunsigned("key", 64 - self.BITS)
@@ -105,7 +107,7 @@ class _Words:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
-    for rows, data, offsets in slices(batches, "text"):
+    for rows, data, offsets in slices(batches, "text", SLICE_BYTES):
         found = _Words(data, offsets, rows.column("lang").to_pylist())
         if len(found.hash):
             yield found
@@ -231,10 +233,14 @@ def count_phrases(
     counted = save_table(counted.filter((F.col("n") >= min_count) | (F.col("word").isNull() & F.col("key").isNull())), "phrases/leading_words")
     pairs = counted.filter("key IS NOT NULL")
     tasks = 1 + (pairs.agg(F.sum("n")).first()[0] or 0) // task_pointers
-    crowded = [KeySet(pairs.filter(F.col("n") > task_pointers))]
-    while not crowded[-1].empty and len(crowded) < max_words - 1:
-        longer = texts.mapInArrow(_count_longer(len(crowded) + 2, crowded[-1]), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-        crowded.append(KeySet(longer.filter(F.col("n") > task_pointers)))
+    crowded = []
+    full = KeySet(pairs.filter(F.col("n") > task_pointers))
+    while not full.empty:
+        crowded.append(full)
+        if len(crowded) == max_words - 1:
+            break
+        longer = texts.mapInArrow(_count_longer(len(crowded) + 2, full), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+        full = KeySet(longer.filter(F.col("n") > task_pointers))
     pointers = texts.mapInArrow(_send(max_words, KeySet(pairs), crowded, tasks), "task bigint, lang string, phrase string, route bigint, n bigint")
     phrases = pointers.groupBy("task").applyInArrow(_sort(max_words, min_count), "lang string, phrase string, words int, n bigint")
     phrases = phrases.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
