@@ -8,7 +8,7 @@ of one phrase, so its size is the phrase's count, and a part that is too small f
 frequent phrase is abandoned.
 
 No task sorts everything. Pointers are routed by their leading words, two at first. How
-often each pair of words occurs is counted beforehand: pointers with a rare leading pair are
+often each pair of frequent words occurs is counted beforehand: pointers with a rare leading pair are
 dropped where they are, and those under a pair that would fill a task by itself are routed
 by three words, then four, then all.
 """
@@ -116,26 +116,24 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
 _COUNTED = "lang string, word string, key bigint, n bigint"
 
 
-def _count_leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words by text, of pairs by key, and of all words by language alone."""
-    schema = pa.schema([("lang", pa.string()), ("word", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words, with their keys, and of all words of a language, without a word."""
     for words in _read(batches):
-        single, double = words.prefixes(2)
-        _, at, n = np.unique(single, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([words.languages(at), words.phrases(at, 1), pa.nulls(len(at), pa.int64()), pa.array(n)], schema=schema)
-        keys, n = np.unique(double[double > 0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(keys), pa.string()), pa.nulls(len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(n)], schema=schema)
+        keys, at, n = np.unique(words.hash, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([words.languages(at), words.phrases(at, 1), pa.array(keys.view(np.int64)), pa.array(n)], names=["lang", "word", "key", "n"])
         total = np.bincount(words.language)
-        yield pa.RecordBatch.from_arrays([pa.array(words.names), pa.nulls(len(total), pa.string()), pa.nulls(len(total), pa.int64()), pa.array(total)], schema=schema)
+        yield pa.RecordBatch.from_arrays([pa.array(words.names), pa.nulls(len(total), pa.string()), pa.nulls(len(total), pa.int64()), pa.array(total)], names=["lang", "word", "key", "n"])
 
 
-def _count_longer(length: int, crowded: KeySet):
-    """Counts of the sequences of ``length`` words whose first ``length - 1`` are crowded."""
+def _count_sequences(length: int, frequent: KeySet, leading: KeySet):
+    """Counts of the sequences of ``length`` words that end with a frequent word after
+    ``leading`` ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _read(batches):
-            *_, shorter, longer = words.prefixes(length)
-            keys, n = np.unique(longer[(longer > 0) & crowded.holds(shorter)], return_counts=True)
+            *_, shorter, whole = words.prefixes(length)
+            last = np.append(words.hash[length - 1 :], np.zeros(min(length - 1, len(whole)), np.uint64))
+            keys, n = np.unique(whole[(whole > 0) & leading.holds(shorter) & frequent.holds(last)], return_counts=True)
             yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
 
     return run
@@ -229,9 +227,16 @@ def count_phrases(
     phrases never go across. Overlapping occurrences count. A null text has no words, a null
     language is ``und``, and repeated rows count each. Words are told apart by 64 bits of hash."""
     texts = documents.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    counted = texts.mapInArrow(_count_leading, _COUNTED).groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
-    counted = save_table(counted.filter((F.col("n") >= min_count) | (F.col("word").isNull() & F.col("key").isNull())), "phrases/leading_words")
-    pairs = counted.filter("key IS NOT NULL")
+    single = texts.mapInArrow(_count_words, _COUNTED).groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
+    single = save_table(single.filter((F.col("n") >= min_count) | F.col("word").isNull()), "phrases/words")
+    frequent = KeySet(single.filter("word IS NOT NULL"))
+
+    def sequences(length: int, leading: KeySet, least: int) -> DataFrame:
+        """Keys and counts of the sequences with ``least`` occurrences or more."""
+        found = texts.mapInArrow(_count_sequences(length, frequent, leading), "key bigint, n bigint")
+        return found.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+
+    pairs = save_table(sequences(2, frequent, min_count), "phrases/pairs")
     tasks = 1 + (pairs.agg(F.sum("n")).first()[0] or 0) // task_pointers
     crowded = []
     full = KeySet(pairs.filter(F.col("n") > task_pointers))
@@ -239,12 +244,11 @@ def count_phrases(
         crowded.append(full)
         if len(crowded) == max_words - 1:
             break
-        longer = texts.mapInArrow(_count_longer(len(crowded) + 2, full), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-        full = KeySet(longer.filter(F.col("n") > task_pointers))
+        full = KeySet(sequences(len(crowded) + 2, full, task_pointers + 1))
     pointers = texts.mapInArrow(_send(max_words, KeySet(pairs), crowded, tasks), "task bigint, lang string, phrase string, route bigint, n bigint")
     phrases = pointers.groupBy("task").applyInArrow(_sort(max_words, min_count), "lang string, phrase string, words int, n bigint")
     phrases = phrases.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-    single = counted.filter("key IS NULL").select("lang", F.coalesce("word", F.lit("")).alias("phrase"), F.col("word").isNotNull().cast("int").alias("words"), "n")
+    single = single.select("lang", F.coalesce("word", F.lit("")).alias("phrase"), F.col("word").isNotNull().cast("int").alias("words"), "n")
     return save_table(single.unionByName(phrases), "phrases/counts")
 
 
