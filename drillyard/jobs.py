@@ -12,37 +12,32 @@ from __future__ import annotations
 
 import hashlib
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillyard.operators.graph import connected_components
 from drillyard.operators.joins import skew_split_join
-from drillyard.plans import feed_checks, gold, pipeline, profiles, reports, silver
+from drillyard.plans import deliveries, feed_checks, gold, pipeline, profiles, reports, silver, standings, timelines
+from drillyard.plans.pipeline import replace_table
 from drillyard.plans.warehouse import CadetWarehouse, run_time
-from drillyard.session import new_run_dir, save_table, warehouse_dir
-from drillyard.sources.feeds import FEED_ORDER
+from drillyard.session import new_run_dir, read_if_any, warehouse_dir
+from drillyard.sources.feeds import FEED_ORDER, read_feeds
 from drillyard.streaming import feeds as streams
 
 _WAREHOUSES: dict[tuple, CadetWarehouse] = {}
 
 
-def _feed_state(spark: SparkSession, source_dir: str) -> tuple:
-    """Rows, sizes and change times of the feeds' files: differs once a feed changes."""
-    parts = [
-        spark.read.parquet(f"{source_dir}/{name}.parquet").agg(
-            F.lit(name).alias("feed"), F.count("*").alias("rows"), F.max("_metadata.file_modification_time").alias("changed"), F.max("_metadata.file_size").alias("size")
-        )
-        for name in FEED_ORDER
-    ]
-    return tuple(tuple(r) for r in reduce(DataFrame.unionByName, parts).collect())
+def _files(spark: SparkSession, *paths: str) -> list[tuple]:
+    """Name, size and change time of the files under ``paths``, without reading them."""
+    found = spark.read.format("binaryFile").load(list(paths)).select("path", "length", "modificationTime")
+    return sorted(tuple(r) for r in found.collect())
 
 
 def warehouse(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> CadetWarehouse:
     """The session's warehouse over ``source_dir`` at the job run time."""
     ts = run_time(spark, run_ts)
-    key = (id(spark), spark.sparkContext.applicationId, source_dir, ts, _feed_state(spark, source_dir))
+    key = (id(spark), spark.sparkContext.applicationId, source_dir, ts, tuple(_files(spark, *[f"{source_dir}/{name}.parquet" for name in FEED_ORDER])))
     if key not in _WAREHOUSES:
         _WAREHOUSES[key] = CadetWarehouse.from_source(spark, source_dir, run_ts=ts, store=new_run_dir(spark, "tables"))
     return _WAREHOUSES[key]
@@ -166,6 +161,47 @@ def attendance_percentage_anomalies(spark: SparkSession, source_dir: str) -> Dat
     return reports.attendance_percentage_anomalies(warehouse(spark, source_dir).attendance)
 
 
+def attendance_rank_at_parade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each mark with the rank that the cadet held on that day."""
+    w = warehouse(spark, source_dir)
+    return timelines.rank_at_parade(w.attendance, w.rank_details)
+
+
+def attendance_last_90_days(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """Each cadet's share of Present marks over the last 90 days, at every parade day."""
+    return timelines.recent_attendance(warehouse(spark, source_dir).attendance, days)
+
+
+def warehouse_late_marks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marks with which later deliveries changed already published years of cadets."""
+    w = warehouse(spark, source_dir)
+    return timelines.late_marks(w.feeds["attendance"], spark.read.parquet(f"{source_dir}/attendance_deliveries.parquet"), w.ncc_unit)
+
+
+def turnout_dashboard_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct cadets per unit, directorate and corps by month, quarter and year."""
+    w = warehouse(spark, source_dir)
+    return standings.turnout_rollup(replace_table(spark, warehouse_dir(spark), "turnout_summary", standings.turnout_summary(w.attendance, w.ncc_unit)))
+
+
+def unit_honour_roll(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
+    """The ten cadets with the best attendance in each unit and year."""
+    w = warehouse(spark, source_dir)
+    return standings.honour_roll(w.attendance_rate, w.ncc_unit, places)
+
+
+def award_shortlist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active cadets whom no other beats in attendance, rank, certificates and camps."""
+    w = warehouse(spark, source_dir)
+    attempts = w.certificate_grades.unionByName(w.certificate_retries)
+    return standings.unbeaten(standings.award_candidates(w.ncc_unit, w.attendance, reports.cadet_current_rank(w.rank_details), attempts, w.camp_details))
+
+
+def cadet_public_statistics(spark: SparkSession, source_dir: str, minimum: int = 5) -> DataFrame:
+    """Cadet statistics in which no group is smaller than ``minimum``."""
+    return standings.public_statistics(warehouse(spark, source_dir).dim_cadet, minimum)
+
+
 def unit_monthly_turnout(spark: SparkSession, source_dir: str) -> DataFrame:
     w = warehouse(spark, source_dir)
     return reports.unit_monthly_turnout(w.attendance, w.ncc_unit)
@@ -302,8 +338,16 @@ def cadet_profile_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_cadet_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every version of each cadet's registration with its dates, stored as a table."""
-    return save_table(profiles.cadet_history(warehouse(spark, source_dir).registration, _later_forms(spark, source_dir)), "dim_cadet_history")
+    """Every version of each cadet's registration with its dates, published as a table."""
+    history = profiles.cadet_history(warehouse(spark, source_dir).registration, _later_forms(spark, source_dir))
+    return replace_table(spark, warehouse_dir(spark), "dim_cadet_history", history)
+
+
+def dim_cadet_rank_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rank and personal details that a cadet had on any day, published as a table."""
+    versions = profiles.cadet_history(warehouse(spark, source_dir).registration, _later_forms(spark, source_dir))
+    history = timelines.rank_history(rank_tenure(spark, source_dir), versions)
+    return replace_table(spark, warehouse_dir(spark), "dim_cadet_rank_history", history)
 
 
 def cadet_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,13 +415,30 @@ def warehouse_run(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
     return pipeline.run_warehouse(spark, source_dir, warehouse_dir(spark), fmt)
 
 
+def add_delivery(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Add a folder with new rows of the six feeds to the warehouse that earlier deliveries
+    built; rows per published table."""
+    return deliveries.table_counts(deliveries.add_delivery(spark, read_feeds(spark, source_dir, fmt), f"{warehouse_dir(spark)}/deliveries"))
+
+
 # ---- streaming ----------------------------------------------------------------
 
 
 def _stream_dir(spark: SparkSession, feed_path: str) -> str:
-    """The state of the streams over a feed: the same for every call, so that a job
-    started again goes on where the last one stopped."""
-    return f"{warehouse_dir(spark)}/streams/{hashlib.sha256(feed_path.encode()).hexdigest()[:16]}"
+    """Where the streams over a feed keep their state. It is the same for every call, so that
+    a job started again goes on where the last one stopped, until a file that was read has
+    changed or gone: then the streams start afresh."""
+    root = f"{warehouse_dir(spark)}/streams/{hashlib.sha256(feed_path.encode()).hexdigest()[:16]}"
+    schema = "start int, path string, length long, changed timestamp"
+    seen = read_if_any(spark, f"{root}/files", schema).collect()
+    start = max((r["start"] for r in seen), default=0)
+    known = {tuple(r)[1:] for r in seen if r["start"] == start}
+    now = set(_files(spark, feed_path))
+    if not known <= now:
+        start, known = start + 1, set()
+    if now - known:
+        spark.createDataFrame([(start, *f) for f in sorted(now - known)], schema).coalesce(1).write.mode("append").parquet(f"{root}/files")
+    return f"{root}/{start}"
 
 
 def unit_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -398,6 +459,12 @@ def attendance_stream_cadet_year_counts(spark: SparkSession, source_dir: str) ->
     return streams.attendance_stream_cadet_year_counts(spark, path, warehouse(spark, source_dir).ncc_unit, _stream_dir(spark, path))
 
 
+def attendance_stream_active_periods(spark: SparkSession, source_dir: str, gap_days: int = 90) -> DataFrame:
+    """Each cadet's periods of active attendance maintained from the stream."""
+    path = f"{source_dir}/attendance.parquet"
+    return streams.attendance_stream_active_periods(spark, path, warehouse(spark, source_dir).ncc_unit, _stream_dir(spark, path), gap_days)
+
+
 def rank_stream_current_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rank per cadet maintained from the rank feed read as a stream."""
     path = f"{source_dir}/rank_details.parquet"

@@ -250,9 +250,9 @@ def build_fct_rank_assignment(ranks: DataFrame, dim_cadet: DataFrame, dim_rank_d
     )
 
 
-def build_fct_certificate_achievement(certificates: DataFrame, dim_cadet: DataFrame, dim_certificate_df: DataFrame, run_ts: datetime) -> DataFrame:
+def build_fct_certificate_achievement(certificates: DataFrame, dim_cadet: DataFrame, dim_certificate_df: DataFrame, run_ts: datetime, keep=()) -> DataFrame:
     """Every certificate attempt, failures and retries included, with cadet
-    and certificate keys and a pass flag."""
+    and certificate keys and a pass flag. ``keep`` names further columns to copy."""
     f = certificates.filter(F.col("dli_number").isNotNull()).join(_cadet_ids(dim_cadet), "dli_number", "left")
     f = lookup_key(f, dim_certificate_df, "certificate_type", "certificate_name", "certificate_id", "__cert_key")
     f = dense_index(f, ["certificate_id"], "certificate_achievement_id")
@@ -262,6 +262,7 @@ def build_fct_certificate_achievement(certificates: DataFrame, dim_cadet: DataFr
         "grade", "passing_year",
         indicator_flag("grade", rules.NOT_PASSED, negate=True, on_null=0).alias("is_passed"),
         _ts(run_ts, "created_date"),
+        *keep,
     )
 
 

@@ -18,16 +18,18 @@ import uuid
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drillyard.operators.quality import check_foreign_key, check_not_null, check_unique, row_count_audit, violation_count
 from drillyard.plans.feed_checks import feed_width_violations
 from drillyard.plans.warehouse import CadetWarehouse, run_time
+from drillyard.session import read_if_any
 from drillyard.sources.feeds import FEED_ORDER, read_feeds
 
 LAYERS = {"raw": "cadet_raw", "cleaned": "cadet_cleaned", "star": "cadet_star"}
+#: The namespace of tables that are published one by one.
+SINGLE = "cadet_tables"
 
 CLEANED_KEYS = {
     "registration": "dli_number",
@@ -61,8 +63,8 @@ class ValidationError(RuntimeError):
 
 
 def create_layers(spark: SparkSession) -> None:
-    """Create the three layer namespaces if absent."""
-    for db in LAYERS.values():
+    """Create the namespaces if absent."""
+    for db in (*LAYERS.values(), SINGLE):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
 
@@ -88,12 +90,7 @@ def publish(spark: SparkSession, root: str, layer: str, run_id: str, names: Iter
 
 def published(spark: SparkSession, root: str, layer: str) -> dict[str, DataFrame]:
     """The layer's published tables by name; none before the first run."""
-    try:
-        runs = spark.read.schema(_PUBLISHED).parquet(f"{root}/published")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return {}
+    runs = read_if_any(spark, f"{root}/published", _PUBLISHED)
     last = runs.filter(F.col("layer") == layer).agg(F.max(F.struct("published_at", "run_id", "tables"))).first()[0]
     return {n: spark.read.parquet(f"{_layer_folder(root, last['run_id'], layer)}/{n}") for n in last["tables"]} if last else {}
 
@@ -102,7 +99,7 @@ def show_layer(spark: SparkSession, root: str, layer: str) -> None:
     """Set the views of a layer's namespace to its published tables."""
     for name, df in published(spark, root, layer).items():
         path = df.inputFiles()[0].rsplit("/", 1)[0]
-        spark.sql(f"CREATE OR REPLACE VIEW {LAYERS[layer]}.{name} AS SELECT * FROM parquet.`{path}`")
+        spark.sql(f"CREATE OR REPLACE VIEW {LAYERS.get(layer, SINGLE)}.{name} AS SELECT * FROM parquet.`{path}`")
 
 
 def validate_and_publish(
@@ -116,6 +113,15 @@ def validate_and_publish(
     publish(spark, root, layer, run_id, written)
 
 
+def replace_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as the table ``name``, in place of what was published under that name."""
+    create_layers(spark)
+    run_id = _run_id()
+    written = _write_layer(spark, {name: df}, _layer_folder(root, run_id, name))
+    publish(spark, root, name, run_id, written)
+    return written[name]
+
+
 def _layer_folder(root: str, run_id: str, layer: str) -> str:
     return f"{root}/runs/{run_id}/{layer}"
 

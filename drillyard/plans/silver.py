@@ -148,8 +148,9 @@ def attendance_survivors(raw: DataFrame) -> DataFrame:
     return dedup_by_order(_keyed(raw, "attendance_id"), [KEY], attendance_order(raw.columns))
 
 
-def standardize_attendance(s: DataFrame) -> DataFrame:
-    """Cleaned columns of surviving attendance rows (before the unit rule)."""
+def standardize_attendance(s: DataFrame, keep=()) -> DataFrame:
+    """Cleaned columns of surviving attendance rows (before the unit rule), and those
+    named in ``keep``."""
     return s.select(
         F.col(KEY).alias("attendance_id"),
         trimmed("dli_number").alias("dli_number"),
@@ -159,6 +160,7 @@ def standardize_attendance(s: DataFrame) -> DataFrame:
         ),
         yes_no("late_status").alias("late"),
         yes_no("excused_leave").alias("excused"),
+        *keep,
     )
 
 

@@ -17,7 +17,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "drillyard.warehouse.dir"
@@ -101,19 +103,31 @@ def save_table(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_if_any(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, without rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 @contextmanager
-def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """As ``save_table``, for a table that is only needed inside the ``with`` block: its
-    files are deleted at the end, so nothing that is still to run may read it."""
-    path = new_run_dir(df.sparkSession, purpose)
+def scratch_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder under the shared one that is deleted at the end of the ``with`` block,
+    so nothing that is still to run may read from it."""
+    path = new_run_dir(spark, purpose)
     try:
-        df.write.parquet(path)
-        yield df.sparkSession.read.schema(df.schema).parquet(path)
+        yield path
     finally:
-        _delete_own(df.sparkSession, path)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Deletes a folder that ``new_run_dir`` named in this run."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+@contextmanager
+def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``save_table``, for a table that is only needed inside the ``with`` block."""
+    with scratch_dir(df.sparkSession, purpose) as path:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
