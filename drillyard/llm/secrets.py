@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +42,22 @@ def _assigned(match: Column) -> Column:
     return F.regexp_extract(match, ASSIGN, 2)
 
 
-def _placed(text: str, pattern: str, matches: str, kind: int) -> Column:
-    """Spans of the matches in code points: the text between matches gives the gaps."""
-    gaps = F.split(text, pattern, -1)
+def _placed(text: str, pattern: str, kind: int, keep: Callable[[Column], Column]) -> Column:
+    """Spans, in code points, of the matches that ``keep`` accepts: the text between matches
+    gives the gaps. Only what is kept is collected, so ordinary tokens cost no more than
+    their length."""
+    pieces = F.arrays_zip(F.split(text, pattern, -1), _matches(text, pattern))
 
-    def step(done: Column, k: Column) -> Column:
-        start = done["at"] + F.length(done["gaps"][k])
-        end = start + F.length(F.col(matches)[k])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), done["gaps"].alias("gaps"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def step(done: Column, piece: Column) -> Column:
+        gap, match = piece["0"], piece["1"]
+        start = done["at"] + F.length(gap)
+        end = start + F.coalesce(F.length(match), F.lit(0))
+        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
+        spans = F.when(match.isNotNull() & keep(match), F.concat(done["spans"], span)).otherwise(done["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), gaps.alias("gaps"), F.expr(_NO_SPANS).alias("spans"))
-    found = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), begin, step, lambda done: done["spans"])
-    return F.when(F.size(matches) > 0, found).otherwise(F.expr(_NO_SPANS))
+    begin = F.struct(F.lit(0).alias("at"), F.expr(_NO_SPANS).alias("spans"))
+    return F.aggregate(pieces, begin, step, lambda done: done["spans"])
 
 
 def train_ratios(samples: DataFrame, token_col: str = "token", random_col: str = "random") -> list[float]:
@@ -80,28 +84,42 @@ def train_ratios(samples: DataFrame, token_col: str = "token", random_col: str =
     return ratios
 
 
+def _names(word: Column) -> Column:
+    """The word and names made from it."""
+    at = F.pmod(F.crc32(word), F.lit(4)).cast("int") + 2
+    start, rest = F.lower(F.substring(word, F.lit(1), at)), F.lower(F.substring(word, at + 1, F.length(word)))
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.crc32(word), F.lit(12_000)).cast("int")).cast("string")
+    joined = F.concat_ws("_", start, rest)
+    return F.array(word, joined, F.upper(word), F.upper(joined), F.concat(F.initcap(start), F.initcap(rest)), F.concat(F.lit("/"), start, F.lit("/"), rest, F.lit("/")), F.concat(day, F.lit("/"), start, F.lit("-"), day))
+
+
 def samples_by_rules(documents: DataFrame, text_col: str = "text", max_rows: int = MAX_TRAINING_DOCS) -> DataFrame:
-    """Labelled tokens from the documents themselves: what the rules match is
-    random, words of eight letters or more are ordinary. Of more than ``max_rows``
-    documents a sample by text hash is read."""
+    """Labelled tokens from the documents themselves: what the rules match is random.
+    Ordinary are words of eight letters or more, and names as programs and file systems
+    make them from such words: joined by underscores, slashes or capitals, in capitals,
+    with a date. Of more than ``max_rows`` documents a sample by text hash is read."""
     share = min(1.0, max_rows / max(documents.count(), 1))
     texts = documents.select(documents[text_col].alias("text")).filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
     secrets = F.concat(F.transform(_matches("text", ASSIGN), _assigned), _matches("text", ACCESS), _matches("text", HEX))
     words = F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]{7,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
     labelled = F.concat(
         F.transform(F.filter(secrets, lambda x: F.length(x) >= 12), lambda x: F.struct(x.alias("token"), F.lit(True).alias("random"))),
-        F.transform(words, lambda x: F.struct(x.alias("token"), F.lit(False).alias("random"))),
+        F.flatten(F.transform(words, lambda x: F.transform(_names(x), lambda name: F.struct(name.alias("token"), F.lit(False).alias("random"))))),
     )
     return texts.select(F.explode(labelled).alias("sample")).select("sample.*")
 
 
 def _ratio(token: Column, ratios: list[float]) -> Column:
+    """Sum of the ratios of all neighbouring characters, in one pass."""
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
 
-    def code(at: Column) -> Column:
-        return F.ascii(F.substring(token, at, F.lit(1))) - _FIRST
+    def step(done: Column, letter: Column) -> Column:
+        code = F.ascii(letter) - _FIRST
+        return F.struct(code.alias("last"), (done["total"] + F.coalesce(F.get(table, done["last"] * _LETTERS + code), F.lit(0.0))).alias("total"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0), lambda total, at: total + F.get(table, code(at) * _LETTERS + code(at + 1)))
+    # Before the first character stands one that no pair of the table has.
+    begin = F.struct(F.lit(-_LETTERS).alias("last"), F.lit(0.0).alias("total"))
+    return F.aggregate(F.regexp_extract_all(token, F.lit("."), F.lit(0)), begin, step, lambda done: done["total"])
 
 
 def with_secrets(documents: DataFrame, ratios: list[float], text_col: str = "text", out: str = "secrets", min_ratio: float = MIN_RATIO) -> DataFrame:
@@ -111,16 +129,17 @@ def with_secrets(documents: DataFrame, ratios: list[float], text_col: str = "tex
     Matches of one rule never overlap. A random token is added only where no rule
     found anything. Null and empty texts have no secrets."""
     own = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), F.coalesce(documents[text_col], F.lit("")).alias("text"))
-    patterns = (ASSIGN, ACCESS, HEX, TOKEN)
-    matched = own.select("row", "text", *[_matches("text", p).alias(f"m{k}") for k, p in enumerate(patterns)])
-    placed = matched.select("row", *[f"m{k}" for k in (0, 3)], *[_placed("text", p, f"m{k}", k).alias(f"s{k}") for k, p in enumerate(patterns)])
-    assigned = F.filter("s0", lambda x, k: F.length(_assigned(F.col("m0")[k])) >= MIN_ASSIGNED)
-    rules = placed.select("row", "m3", "s3", F.concat(assigned, F.col("s1"), F.col("s2")).alias("rules"))
+    rules = F.concat(
+        _placed("text", ASSIGN, 0, lambda match: F.length(_assigned(match)) >= MIN_ASSIGNED),
+        _placed("text", ACCESS, 1, lambda match: F.lit(True)),
+        _placed("text", HEX, 2, lambda match: F.lit(True)),
+    )
+    rules = own.select("row", rules.alias("rules"), _placed("text", TOKEN, 3, lambda match: _ratio(match, ratios) >= min_ratio).alias("tokens"))
 
     def stands_alone(span: Column) -> Column:
         return ~F.exists("rules", lambda x: (x["start"] < span["end"]) & (x["end"] > span["start"]))
 
-    random = F.filter("s3", lambda x, k: stands_alone(x) & (_ratio(F.col("m3")[k], ratios) >= min_ratio))
+    random = F.when(F.size("tokens") > 0, F.filter("tokens", stands_alone)).otherwise(F.col("tokens"))
     found = rules.select("row", F.array_sort(F.concat("rules", random)).alias("found"))
     return found.select(*[F.col("row")[c].alias(c) for c in documents.columns if c != out], F.col("found").alias(out))
 
