@@ -7,12 +7,15 @@ word, down to the word's share of all words. A document's score is the sum of lo
 Counts are relational: the n-grams of the texts are hashed to buckets, each bucket adds up
 its part of the count table, and the counts are joined back to the texts that asked for
 them. N-grams are counted within a block of texts before they are shuffled, and travel as
-packed arrays, so a word in every document costs one entry a block.
+packed arrays, so a word in every document costs one entry a block. Longer n-grams are
+counted last, and only where both parts of them are frequent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +23,22 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drillyard.llm.blocks import text_blocks, unpack
+from drillyard.llm.blocks import packed_texts, unpack
 from drillyard.llm.textbytes import LOWER, WORD_BYTES, SpanHasher, mixed, rows_of, segment_sums, spans
+from drillyard.session import save_table, scratch_table
 
 ORDER = 3
 BACKOFF = 0.4
 #: Longer n-grams seen less often than this back off, as in tables made for large corpora.
 MIN_COUNT = 2
 #: Text for which there is one bucket of the count table.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 8 << 20
 
 #: Bits of hash that tell n-grams apart: among billions of them a few pairs meet at most.
 KEY_BITS = 62
 
+_ANSWERS = "array<struct<length int, bucket bigint, counts binary>>"
+
 _packer = zstandard.ZstdCompressor(level=1)
 
 
@@ -72,7 +78,29 @@ def _asked(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(every[every > 0], return_counts=True)
 
 
-def _ask(order: int, buckets: int):
+def _open(keys: list[np.ndarray], counts: list[np.ndarray], min_count: int) -> list[np.ndarray]:
+    """Keys still to be counted: words and pairs at first, then the n-grams of the next length
+    whose two parts, each a word shorter, are frequent. No other can be frequent itself."""
+    if not counts:
+        return keys[:2]
+    frequent = counts[-1] >= min_count
+    frequent[1:] &= frequent[:-1].copy()
+    return [np.where(frequent, keys[len(counts)], 0)]
+
+
+def _counts(keys: list[np.ndarray], answers: list[dict], min_count: int) -> list[np.ndarray]:
+    """Counts of the n-grams that end at each word, as far as they are known; 0 for those
+    that never had to be counted."""
+    counts: list[np.ndarray] = []
+    for _, parts in groupby(sorted(answers, key=lambda x: (x["length"], x["bucket"])), lambda x: x["length"]):
+        wanted = _open(keys, counts, min_count)
+        known = np.concatenate([np.zeros(1), *(_unpacked(x["counts"]) for x in parts)])
+        asked, _ = _asked(wanted)
+        counts += [known[np.where(k > 0, np.searchsorted(asked, k) + 1, 0)] for k in wanted]
+    return counts
+
+
+def _ask(order: int, buckets: int, min_count: int):
     # Each bucket has an equal range of keys.
     least = np.array([(k << KEY_BITS) // buckets for k in range(buckets)], np.uint64)
 
@@ -80,7 +108,8 @@ def _ask(order: int, buckets: int):
         for rows in batches:
             for row in rows.to_pylist():
                 data, offsets, _ = unpack(row)
-                keys, counts = _asked(_grams(data, offsets, order)[0])
+                grams, _ = _grams(data, offsets, order)
+                keys, counts = _asked(_open(grams, _counts(grams, row["answers"] or [], min_count), min_count))
                 edges = np.append(np.searchsorted(keys, least), len(keys))
                 made = [
                     {"bucket": bucket, "block": row["block"], "keys": _packed(np.diff(keys[a:b], prepend=least[bucket])), "counts": _packed(counts[a:b])}
@@ -110,10 +139,8 @@ def _score(order: int, words: int, backoff: float, min_count: int):
             for row in rows.to_pylist():
                 data, offsets, ids = unpack(row)
                 keys, text = _grams(data, offsets, order)
-                asked, _ = _asked(keys)
-                answers = sorted(row["answers"] or [], key=lambda x: x["bucket"])
-                counts = np.concatenate([np.zeros(1), *(_unpacked(x["counts"]) for x in answers)])
-                count = [counts[np.where(k > 0, np.searchsorted(asked, k) + 1, 0)] for k in keys]
+                count = _counts(keys, row["answers"] or [], min_count)
+                count += [np.zeros(len(text))] * (order - len(count))  # where a block had nothing left to ask
                 score = np.log(count[0] / words)
                 for n in range(1, order):
                     context = np.concatenate([[1.0], count[n - 1][:-1]])[: len(score)]
@@ -134,14 +161,19 @@ def backoff_scores(
     Counts cover all documents. Words are runs of letters and digits, A-Z in lower case.
     Ids are integers; rows without one are left out. Null texts have no words; repeated rows
     are counted and scored each."""
-    blocks = text_blocks(documents, id_col, text_col)
-    buckets = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
-    asked = blocks.mapInArrow(_ask(order, buckets), "bucket bigint, block bigint, keys binary, counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(_answer, "block bigint, bucket bigint, counts binary")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "counts")).alias("answers"))
-    scored = blocks.join(answers, "block", "left").mapInArrow(
-        _score(order, word_count(blocks), backoff, min_count), "id bigint, n_words bigint, log_score double"
-    )
+    with scratch_table(packed_texts(documents, id_col, text_col), "text_blocks") as blocks, ExitStack() as stack:
+        buckets = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
+        known = blocks.withColumn("answers", F.lit(None).cast(_ANSWERS))
+        answers = None
+        for length in range(min(order, 2), order + 1):
+            asked = known.mapInArrow(_ask(length, buckets, min_count), "bucket bigint, block bigint, keys binary, counts binary")
+            found = asked.groupBy("bucket").applyInArrow(_answer, "block bigint, bucket bigint, counts binary")
+            found = found.groupBy("block").agg(F.collect_list(F.struct(F.lit(length).alias("length"), "bucket", "counts")).alias("answers"))
+            found = stack.enter_context(scratch_table(found, "ngram_counts"))
+            answers = found if answers is None else answers.unionByName(found)
+            known = blocks.join(answers.groupBy("block").agg(F.flatten(F.collect_list("answers")).alias("answers")), "block", "left")
+        scored = known.mapInArrow(_score(order, word_count(blocks), backoff, min_count), "id bigint, n_words bigint, log_score double")
+        scored = save_table(scored, "language_model")
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))).alias("perplexity"))
 
 

@@ -25,11 +25,17 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block += 1
 
 
-def text_blocks(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The texts in blocks of about two megabytes, stored: a number, the size, and the
-    packed ids, offsets and bytes. Ids are integers; rows without one are left out."""
+def packed_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The texts in blocks of about two megabytes: a number, the size, and the packed ids,
+    offsets and bytes. Ids are integers; rows without one are left out. Numbers only stay
+    the same once the blocks are stored."""
     texts = documents.filter(documents[id_col].isNotNull()).select(documents[id_col].cast("long").alias("id"), documents[text_col].alias("text"))
-    return save_table(texts.mapInArrow(_pack, "block bigint, size bigint, ids binary, offsets binary, data binary"), "text_blocks")
+    return texts.mapInArrow(_pack, "block bigint, size bigint, ids binary, offsets binary, data binary")
+
+
+def text_blocks(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``packed_texts``, stored."""
+    return save_table(packed_texts(documents, id_col, text_col), "text_blocks")
 
 
 def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

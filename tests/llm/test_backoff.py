@@ -26,7 +26,7 @@ def expected(texts, order):
     return {k: (len(w), sum(math.log(score(tuple(w[max(0, i - order) : i]))) for i in range(1, len(w) + 1))) for k, w in words.items()}
 
 
-@pytest.mark.parametrize("order", [1, 3])
+@pytest.mark.parametrize("order", [1, 3, 4])
 def test_scores_match_counting_in_one_place(documents, texts, order, monkeypatch):
     monkeypatch.setattr(backoff, "BUCKET_BYTES", 1 << 16)
     wanted = expected(texts, order)
@@ -46,8 +46,8 @@ def test_no_documents(documents):
 def test_different_words_have_counts_of_their_own():
     """400,000 different words in one bucket, each once."""
     data = np.frombuffer(" ".join(map(str, range(400_000))).encode(), np.uint8)
-    row = {"block": 0, "ids": np.zeros(1, np.int64).tobytes(), "offsets": np.array([0, len(data)]).tobytes(), "data": zstandard.compress(data.tobytes())}
-    asked = next(backoff._ask(1, 1)(iter([pa.RecordBatch.from_pylist([row])])))
+    row = {"block": 0, "ids": np.zeros(1, np.int64).tobytes(), "offsets": np.array([0, len(data)]).tobytes(), "data": zstandard.compress(data.tobytes()), "answers": None}
+    asked = next(backoff._ask(1, 1, 2)(iter([pa.RecordBatch.from_pylist([row])])))
     counts = backoff._unpacked(backoff._answer(pa.Table.from_batches([asked]))["counts"][0].as_py())
     assert len(counts) == 400_000
     assert counts.max() == 1
