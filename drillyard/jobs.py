@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from drillyard.operators.graph import connected_components
 from drillyard.operators.joins import skew_split_join
-from drillyard.plans import deliveries, feed_checks, gold, pipeline, profiles, reports, silver, standings, timelines
+from drillyard.plans import deliveries, feed_checks, forecast, gold, pipeline, profiles, reports, silver, standings, timelines
 from drillyard.plans.pipeline import replace_table
 from drillyard.plans.warehouse import CadetWarehouse, run_time
 from drillyard.session import new_run_dir, read_if_any, warehouse_dir
@@ -172,6 +172,11 @@ def attendance_last_90_days(spark: SparkSession, source_dir: str, days: int = 90
     return timelines.recent_attendance(warehouse(spark, source_dir).attendance, days)
 
 
+def cadet_dropout_forecast(spark: SparkSession, source_dir: str, as_of: date = date(2026, 12, 31)) -> DataFrame:
+    """For each cadet with recent marks, the probability of staying away for the next 180 days."""
+    return forecast.dropout_forecast(warehouse(spark, source_dir).attendance, as_of)
+
+
 def warehouse_late_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Marks with which later deliveries changed already published years of cadets."""
     w = warehouse(spark, source_dir)
