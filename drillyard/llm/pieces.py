@@ -114,17 +114,37 @@ def _lattice(v: Vocabulary, data: np.ndarray, depth: np.ndarray, left: np.ndarra
     return np.concatenate(starts), np.concatenate(sizes), np.concatenate(pieces)
 
 
-def sample_pieces(v: Vocabulary, data: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(piece ids, row of each) of a sampled segmentation of every row, in order."""
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where words begin, but for the first of a text. No piece reaches across."""
+    begins = np.zeros(len(data), dtype=bool)
+    begins[1:] = ((data[1:] == 32) & (data[:-1] != 32)) | (data[1:] == 10) | (data[:-1] == 10)
+    return begins
+
+
+def sample_long_text(v: Vocabulary, data: np.ndarray, key: np.ndarray, part: int) -> np.ndarray:
+    """Piece ids of one text, cut at word starts into parts of about ``part`` bytes to bound
+    the memory; the pieces are those of the whole text."""
+    words = np.flatnonzero(_word_starts(data))
+    found, begin = [], 0
+    while begin < len(data):
+        after = np.searchsorted(words, begin + part)
+        end = int(words[after]) if after < len(words) else len(data)
+        found.append(sample_pieces(v, data[begin:end], np.array([0, end - begin]), key, begin)[0])
+        begin = end
+    return np.concatenate(found)
+
+
+def sample_pieces(v: Vocabulary, data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, before: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """(piece ids, row of each) of a sampled segmentation of every row, in order. Rows that
+    go on with a text have ``before`` bytes of it before them and begin with a word."""
     n = len(offsets) - 1
-    filled = np.diff(offsets) > 0
+    filled = (np.diff(offsets) > 0) & (before == 0)
     data = np.insert(data, offsets[:-1][filled], 32)  # the space that marks the first word
     offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(0, np.int64)
-    begins = np.zeros(len(data), dtype=bool)
-    begins[1:] = ((data[1:] == 32) & (data[:-1] != 32)) | (data[1:] == 10) | (data[:-1] == 10)
-    begins[offsets[:-1][filled]] = True
+    begins = _word_starts(data)
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
     word = np.flatnonzero(begins)
     size = np.diff(np.append(word, len(data)))
     _, first, kind = np.unique(SpanHasher(data)(word, word + size), return_index=True, return_inverse=True)
@@ -170,7 +190,7 @@ def sample_pieces(v: Vocabulary, data: np.ndarray, offsets: np.ndarray, keys: np
     row = rows_of(word, offsets)
     seed, place = keys[row], word + size
     node = (base[1:] + np.arange(len(length)))[kind]
-    home = offsets[row]
+    home = offsets[row] - (before + 1 if before else 0)
     while len(node):
         own = number[node]
         random = (mixed(seed + (place - home).astype(np.uint64)) >> np.uint64(11)).astype(np.float64) / (1 << 53)
@@ -196,7 +216,12 @@ def encode_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = shared.value
         for rows, data, offsets in slices(batches, "text", _SLICE_BYTES):
-            ids, row = sample_pieces(v, data, offsets, rows.column("key").to_numpy().view(np.uint64))
+            keys = rows.column("key").to_numpy().view(np.uint64)
+            if rows.num_rows == 1 and len(data) > _SLICE_BYTES:
+                ids = sample_long_text(v, data, keys, _SLICE_BYTES)
+                row = np.zeros(len(ids), np.int64)
+            else:
+                ids, row = sample_pieces(v, data, offsets, keys)
             count = np.bincount(row, minlength=rows.num_rows)
             back, at = v.decode(ids, row, rows.num_rows)
             same = [np.array_equal(back[at[k] : at[k + 1]], data[offsets[k] : offsets[k + 1]]) for k in range(rows.num_rows)]

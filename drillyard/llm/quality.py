@@ -189,7 +189,8 @@ def train(texts: pa.Array, good: np.ndarray, metadata: np.ndarray, epochs: int =
 
 
 def _metadata(documents: DataFrame, columns: Sequence[str]) -> list[Column]:
-    return [F.log1p(F.greatest(documents[c].cast("double"), F.lit(0.0))) for c in columns]
+    numbers = [documents[c].cast("double") for c in columns]
+    return [F.when(x.isNotNull(), F.log1p(F.greatest(x, F.lit(0.0)))) for x in numbers]
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = ("n_chars",), max_rows: int = MAX_TRAINING_DOCS) -> QualityModel:

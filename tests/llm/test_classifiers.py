@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from drillyard.llm import quality, toxicity
 from drillyard.llm.labelled import held_out
+from drillyard.llm.textbytes import text_buffer
 
 BAD = ["grukfool", "grukhead", "zornling"]
 
@@ -65,6 +68,29 @@ def test_quality_of_held_out_documents(corpus):
     assert accuracy(scores, labels, "quality", 0.7) > 0.95
 
 
+def test_quality_takes_a_missing_value_as_average(corpus):
+    documents, labels = corpus
+    model = quality.fit_quality(documents, labels)
+    average = float(np.expm1(model.centre[-1]))
+    text = documents.filter("doc_id < 50").select("doc_id", "text")
+    missing, known = (
+        {r["doc_id"]: r["score"] for r in quality.score_quality(text.withColumn("n_chars", F.lit(x).cast("double")), model).collect()} for x in (None, average)
+    )
+    assert missing == pytest.approx(known)
+
+
+def test_pair_weights_equal_the_sum_over_all_pairs(corpus):
+    documents, labels = corpus
+    model = quality.fit_quality(documents, labels)
+    data, offsets = text_buffer(pa.array([r["text"] for r in documents.filter("doc_id < 5").collect()]))
+    text, feature, value = model.rows(data, offsets, np.full((5, 1), 6.0))
+    odds, _ = model.odds(text, feature, value, 5)
+    for k in range(5):
+        i, x = feature[text == k], value[text == k]
+        pairs = np.triu((model.vectors[i] @ model.vectors[i].T) * np.outer(x, x), 1).sum()
+        assert odds[k] == pytest.approx(model.bias + (model.weights[i] * x).sum() + pairs)
+
+
 def test_without_labels_or_documents(corpus):
     documents, labels = corpus
     none = F.lit(False)

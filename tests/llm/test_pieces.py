@@ -58,5 +58,14 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight(vocabulary):
         assert abs(drawn[parts] / n - share) < 5 * np.sqrt(share / n) + 1e-4
 
 
+@pytest.mark.parametrize("part", [1, 50, 4000])
+def test_long_text_in_parts_has_the_pieces_of_the_whole(vocabulary, part):
+    text = "  Two words,\n\nthen 漢字 and  some\tmore.\n " * 60 + "x" * 300 + " end"
+    data, offsets = text_buffer(pa.array([text]))
+    key = np.array([7], np.uint64)
+    whole, _ = pieces.sample_pieces(vocabulary, data, offsets, key)
+    assert pieces.sample_long_text(vocabulary, data, key, part).tolist() == whole.tolist()
+
+
 def test_no_documents(documents, vocabulary):
     assert pieces.encode_documents(documents.filter(F.lit(False)), vocabulary).count() == 0
