@@ -13,8 +13,10 @@ and each block is sent to the tasks that read the documents.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,56 +40,71 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class PatternSet:
-    """Word sequences of one length, ready to be searched for together."""
+    """Word sequences of one length, ready to be searched for together.
 
-    def __init__(self, length: int):
+    ``shift`` has a byte for each hash of the last two words under the search position;
+    words that share a hash can only make the search move less. Patterns are places in one
+    text, in buckets by the hash of their words: about ten bytes of index for each byte of
+    text, however many patterns there are."""
+
+    def __init__(self, length: int, items: list[tuple[str | None, list[bytes]]]):
         self.length = length
-        self.block = min(2, length)
-        self.furthest = length - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.ending: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[str]]] = defaultdict(dict)
-
-    def add(self, pattern: tuple[bytes, ...], item: str | None) -> None:
-        for end in range(self.block, self.length + 1):
-            key = pattern[end - self.block : end]
-            self.shift[key] = min(self.shift.get(key, self.furthest), self.length - end)
-        self.ending[pattern[-self.block :]].setdefault(pattern, set()).update([] if item is None else [item])
-
-    def search(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
-        """(end, items) of every place where a pattern ends."""
-        shift, furthest, length = self.shift, self.furthest, self.length
-        at = length
-        if self.block == 1:
-            while at <= len(words):
-                if shift.get((words[at - 1],)) == 0:
-                    yield at, self.ending[(words[at - 1],)][(words[at - 1],)]
-                at += 1
-            return
+        self.names = [name for name, _ in items]
+        self.text = b"".join(word + b" " for _, words in items for word in words)
+        blocks, moves, patterns, places, owners = array("I"), array("B"), array("I"), array("I"), array("I")
+        start = 0
+        for owner, (_, words) in enumerate(items):
+            for end in range(min(2, length), len(words) + 1):
+                blocks.append(self._block(words, end))
+                # The pattern that starts first holds these words furthest to its end.
+                moves.append(min(255, max(0, length - end)))
+            for first in range(len(words) - length + 1):
+                patterns.append(crc32(_spaced(words[first : first + length])))
+                places.append(start)
+                owners.append(owner)
+                start += len(words[first]) + 1
+            start += sum(len(word) + 1 for word in words[len(words) - length + 1 :])
+        self.blocks = (1 << max(12, (8 * len(blocks)).bit_length())) - 1
+        shift = np.full(self.blocks + 1, min(255, length - min(2, length) + 1), np.uint8)
+        np.minimum.at(shift, np.asarray(blocks) & np.uint32(self.blocks), np.asarray(moves))
+        self.shift = shift.tobytes()
+        self.buckets = (1 << len(patterns).bit_length()) - 1
+        bucket = np.asarray(patterns) & np.uint32(self.buckets)
+        order = np.argsort(bucket, kind="stable")
+        self.first = array("I", np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=self.buckets + 1))]).astype(np.uint32).tobytes())
+        self.places = array("I", np.asarray(places)[order].tobytes())
+        self.owners = array("I", np.asarray(owners)[order].tobytes())
+
+    def _block(self, words: list[bytes], end: int) -> int:
+        return crc32(words[end - 1], crc32(words[end - 2]) if self.length > 1 else 0)
+
+    def search(self, words: list[bytes]) -> Iterator[tuple[int, set[str | None]]]:
+        """(end, names of the items) of every place where a pattern ends."""
+        at = self.length
         while at <= len(words):
-            key = (words[at - 2], words[at - 1])
-            move = shift.get(key, furthest)
-            if move:
+            if move := self.shift[self._block(words, at) & self.blocks]:
                 at += move
                 continue
-            items = self.ending[key].get(tuple(words[at - length : at]))
-            if items is not None:
-                yield at, items
+            own = _spaced(words[at - self.length : at])
+            bucket = crc32(own) & self.buckets
+            names = {self.names[self.owners[k]] for k in range(self.first[bucket], self.first[bucket + 1]) if self.text.startswith(own, self.places[k])}
+            if names:
+                yield at, names
             at += 1
 
 
+def _spaced(words: list[bytes]) -> bytes:
+    return b" ".join(words) + b" "
+
+
 def pattern_sets(items: list[tuple[str | None, str | None]], window: int = WINDOW) -> list[PatternSet]:
     """Patterns of (id, text) pairs by length. A pattern of an item without an id
     is found but names no item."""
-    sets: dict[int, PatternSet] = {}
+    by_length: dict[int, list[tuple[str | None, list[bytes]]]] = defaultdict(list)
     for item, text in items:
-        words = words_of((text or "").encode())
-        if not words:
-            continue
-        length = min(window, len(words))
-        patterns = sets.setdefault(length, PatternSet(length))
-        for first in range(len(words) - length + 1):
-            patterns.add(tuple(words[first : first + length]), item)
-    return list(sets.values())
+        if words := words_of((text or "").encode()):
+            by_length[min(window, len(words))].append((item, words))
+    return [PatternSet(length, own) for length, own in by_length.items()]
 
 
 def search_words(words: list[bytes], sets: list[PatternSet]) -> tuple[list[tuple[int, int]], set[str]]:
@@ -96,7 +113,7 @@ def search_words(words: list[bytes], sets: list[PatternSet]) -> tuple[list[tuple
     items: set[str] = set()
     for patterns in sets:
         for end, names in patterns.search(words):
-            items |= names
+            items |= names - {None}
             found.append((end - patterns.length, end))
     merged: list[tuple[int, int]] = []
     for start, end in sorted(found):

@@ -1,3 +1,5 @@
+import pickle
+import random
 import re
 
 import pytest
@@ -52,3 +54,18 @@ def test_empty_tables(documents, benchmark):
     none = F.lit(False)
     assert decontaminate.find_benchmark(documents.filter(none), benchmark).count() == 0
     assert decontaminate.find_benchmark(documents, benchmark.filter(none)).filter(F.size("hits") > 0).count() == 0
+
+
+def test_index_of_a_large_benchmark_stays_small():
+    """Two megabytes of made-up words in which many items share a passage."""
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 8))) for _ in range(5_000)]
+    shared = " ".join(rng.choices(vocabulary, k=12))
+    items = [(str(k), " ".join(rng.choices(vocabulary, k=200)) + (f" {shared}" if k % 3 == 0 else "")) for k in range(2_000)]
+    sets = decontaminate.pattern_sets(items)
+    assert len(pickle.dumps(sets)) < 20 * sum(len(text) for _, text in items)
+    for k in (0, 1, 1_999):
+        found, names = decontaminate.search_words(decontaminate.words_of(f"before {items[k][1]} after".encode()), sets)
+        assert found == [(1, 1 + len(items[k][1].split()))]
+        assert names == ({str(j) for j in range(0, 2_000, 3)} if k % 3 == 0 else {str(k)})
+    assert decontaminate.search_words(decontaminate.words_of(shared.encode())[:9], sets) == ([], set())
