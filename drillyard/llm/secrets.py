@@ -70,12 +70,14 @@ def train_ratios(samples: DataFrame, token_col: str = "token", random_col: str =
     pairs = (
         samples.select(F.col(token_col).alias("token"), F.col(random_col).alias("random"))
         .filter(F.length("token") > 1)
-        .select("random", "token", at.alias("at"))
-        .select("random", F.ascii(F.substring("token", F.col("at"), F.lit(1))).alias("a"), F.ascii(F.substring("token", F.col("at") + 1, F.lit(1))).alias("b"))
+        .groupBy("random", "token")  # ordinary names are few but frequent: each is taken apart once
+        .count()
+        .select("random", "token", "count", at.alias("at"))
+        .select("random", "count", F.ascii(F.substring("token", F.col("at"), F.lit(1))).alias("a"), F.ascii(F.substring("token", F.col("at") + 1, F.lit(1))).alias("b"))
         .filter(F.col("a").between(_FIRST, _FIRST + _LETTERS - 1) & F.col("b").between(_FIRST, _FIRST + _LETTERS - 1))
     )
     counts = {True: [0.5] * _LETTERS**2, False: [0.5] * _LETTERS**2}
-    for row in pairs.groupBy("random", "a", "b").count().collect():
+    for row in pairs.groupBy("random", "a", "b").agg(F.sum("count").alias("count")).collect():
         counts[row["random"]][(row["a"] - _FIRST) * _LETTERS + row["b"] - _FIRST] += row["count"]
     ratios = []
     for a in range(_LETTERS):
