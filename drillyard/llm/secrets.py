@@ -31,6 +31,7 @@ MAX_TRAINING_DOCS = 10_000
 MIN_RATIO = 10.0
 
 _FIRST, _LETTERS = 33, 94
+_LIST_SPANS = 128
 _NO_SPANS = "cast(array() as array<struct<start:int,kind:int,end:int>>)"
 
 
@@ -42,22 +43,29 @@ def _assigned(match: Column) -> Column:
     return F.regexp_extract(match, ASSIGN, 2)
 
 
-def _placed(text: str, pattern: str, kind: int, keep: Callable[[Column], Column]) -> Column:
-    """Spans, in code points, of the matches that ``keep`` accepts: the text between matches
-    gives the gaps. Only what is kept is collected, so ordinary tokens cost no more than
-    their length."""
-    pieces = F.arrays_zip(F.split(text, pattern, -1), _matches(text, pattern))
+def _placed(matches: str, pattern: str, kind: int, keep: Callable[[Column], Column]) -> Column:
+    """Spans, in code points, of those ``matches`` of a pattern in ``text`` that ``keep``
+    accepts: the text between matches gives the gaps. Spans are appended to a short list that
+    is set aside when full, so that a text with very many secrets costs no more for each."""
+    none = F.expr(_NO_SPANS)
+    pieces = F.arrays_zip(F.split("text", pattern, -1).alias("gap"), F.col(matches).alias("match"))
 
     def step(done: Column, piece: Column) -> Column:
-        gap, match = piece["0"], piece["1"]
-        start = done["at"] + F.length(gap)
+        match = piece["match"]
+        start = done["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(match), F.lit(0))
+        full = F.size(done["last"]) == _LIST_SPANS
+        last = F.when(full, none).otherwise(done["last"])
         span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        spans = F.when(match.isNotNull() & keep(match), F.concat(done["spans"], span)).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return F.struct(
+            end.alias("at"),
+            F.when(full, F.concat(done["lists"], F.array(done["last"]))).otherwise(done["lists"]).alias("lists"),
+            F.when(match.isNotNull() & keep(match), F.concat(last, span)).otherwise(last).alias("last"),
+        )
 
-    begin = F.struct(F.lit(0).alias("at"), F.expr(_NO_SPANS).alias("spans"))
-    return F.aggregate(pieces, begin, step, lambda done: done["spans"])
+    begin = F.struct(F.lit(0).alias("at"), F.slice(F.array(none), 1, 0).alias("lists"), none.alias("last"))
+    found = F.aggregate(pieces, begin, step, lambda done: F.concat(F.flatten(done["lists"]), done["last"]))
+    return F.when(F.size(matches) > 0, found).otherwise(none)
 
 
 def train_ratios(samples: DataFrame, token_col: str = "token", random_col: str = "random") -> list[float]:
@@ -131,12 +139,13 @@ def with_secrets(documents: DataFrame, ratios: list[float], text_col: str = "tex
     Matches of one rule never overlap. A random token is added only where no rule
     found anything. Null and empty texts have no secrets."""
     own = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), F.coalesce(documents[text_col], F.lit("")).alias("text"))
+    matched = own.select("row", "text", *[_matches("text", p).alias(f"m{k}") for k, p in enumerate((ASSIGN, ACCESS, HEX, TOKEN))])
     rules = F.concat(
-        _placed("text", ASSIGN, 0, lambda match: F.length(_assigned(match)) >= MIN_ASSIGNED),
-        _placed("text", ACCESS, 1, lambda match: F.lit(True)),
-        _placed("text", HEX, 2, lambda match: F.lit(True)),
+        _placed("m0", ASSIGN, 0, lambda match: F.length(_assigned(match)) >= MIN_ASSIGNED),
+        _placed("m1", ACCESS, 1, lambda match: F.lit(True)),
+        _placed("m2", HEX, 2, lambda match: F.lit(True)),
     )
-    rules = own.select("row", rules.alias("rules"), _placed("text", TOKEN, 3, lambda match: _ratio(match, ratios) >= min_ratio).alias("tokens"))
+    rules = matched.select("row", rules.alias("rules"), _placed("m3", TOKEN, 3, lambda match: _ratio(match, ratios) >= min_ratio).alias("tokens"))
 
     def stands_alone(span: Column) -> Column:
         return ~F.exists("rules", lambda x: (x["start"] < span["end"]) & (x["end"] > span["start"]))
