@@ -132,3 +132,20 @@ def test_csv_feeds(spark):
     camps = {r[0]: tuple(r)[1:] for r in read_feeds(spark, folder, "csv")["camp_details"].collect()}
     assert camps == {"C1": ("DLI1", 'CAT "Camp", Delhi', "Goa", 2024), "C2": (None, "x", None, None), "C3": ("DLI1", None, "Goa ", 2023)}
     assert [r["excused_leave"] for r in read_feeds(spark, folder, "csv")["attendance"].collect()] == ["No", "No"]
+
+
+def test_files_that_arrived_together_are_one_batch(spark, small_dir):
+    """A backlog of many files costs one batch; files that come later are added to it."""
+    src, feeds = split_feed(small_dir, "attendance", 5), tempfile.mkdtemp(prefix="run-")
+    for feed in FEED_ORDER:
+        if feed != "attendance":
+            os.symlink(f"{small_dir}/{feed}.parquet", f"{feeds}/{feed}.parquet")
+    os.mkdir(f"{feeds}/attendance.parquet")
+    names = sorted(os.listdir(src))
+    for batches, arrived in ((1, names[:4]), (2, names[4:])):
+        for name in arrived:
+            os.link(f"{src}/{name}", f"{feeds}/attendance.parquet/{name}")
+        marks = jobs.attendance_stream_silver(spark, feeds)
+        root = jobs._stream_dir(spark, f"{feeds}/attendance.parquet")
+        assert len([n for n in os.listdir(f"{root.removeprefix('file:')}/attendance/added") if n.startswith("batch=")]) == batches
+    assert same_rows(marks, jobs.warehouse(spark, small_dir).attendance.drop("dwh_create_date"))
