@@ -12,6 +12,7 @@ from drillyard.operators.graph import connected_components
 from drillyard.operators.grading import percent_rank_desc
 from drillyard.operators.joins import join_known, skew_split_join
 from drillyard.operators.scan import dense_index, next_value, running
+from drillyard.plans.warehouse import CadetWarehouse
 
 
 def events(spark, n=400, seed=3):
@@ -92,6 +93,16 @@ def test_dedup_is_order_independent(spark):
     assert a.count() == df.select("k").distinct().count()
 
 
+def test_dedup_of_a_large_table_sorts_only_after_the_shuffle(spark, small_dir):
+    df, order = events(spark), [F.col("v").desc(), F.col("id").asc()]
+    want = as_set(dedup_by_order(df, ["k"], order), ["k", "id"])
+    for hot in ([], [("HOT",)]):
+        assert as_set(dedup_by_order(df, ["k"], order, hot), ["k", "id"]) == want
+    marks = CadetWarehouse.from_source(spark, small_dir).attendance_marks
+    above, below = marks._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning", 1)
+    assert "Sort [" in above and "Sort [" not in below
+
+
 def test_connected_components_match_union_find(spark):
     # made-up contact values shared between ids; chains link transitively
     links = [("a", "e1"), ("b", "e1"), ("b", "e2"), ("c", "e2"), ("d", "e3"), ("e", "e3"), ("f", "e4")]
