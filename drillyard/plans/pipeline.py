@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from drillyard.operators.quality import check_foreign_key, check_not_null, check_unique, row_count_audit, violation_count
 from drillyard.plans.feed_checks import feed_width_violations
 from drillyard.plans.warehouse import CadetWarehouse, run_time
-from drillyard.session import read_if_any
+from drillyard.session import COMPRESSION, read_if_any
 from drillyard.sources.feeds import FEED_ORDER, read_feeds
 
 LAYERS = {"raw": "cadet_raw", "cleaned": "cadet_cleaned", "star": "cadet_star"}
@@ -74,7 +74,7 @@ def _write_layer(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     written = {}
     for name, df in tables.items():
         path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path, mode="overwrite", compression=COMPRESSION)
         written[name] = spark.read.parquet(path)
     return written
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from drillyard.operators.dedup import dedup_by_order
 from drillyard.operators.graph import connected_components
 from drillyard.operators.grading import percent_rank_desc
-from drillyard.operators.joins import join_known, skew_split_join
+from drillyard.operators.joins import join_known, skew_split_join, spread_join
 from drillyard.operators.scan import dense_index, next_value, running
 from drillyard.plans.warehouse import CadetWarehouse
 
@@ -85,6 +85,16 @@ def test_skew_split_join_equals_plain_join(spark):
         assert as_set(got, ["id", "label"]) == as_set(ref, ["id", "label"])
 
 
+def test_spread_join_equals_plain_join_in_one_pass(spark, small_dir):
+    big = events(spark)
+    small = spark.createDataFrame([("HOT", "h"), ("K1", "a"), ("K1", "b"), (None, "n")], "k string, label string")
+    for hot in ([], [("HOT",)]):
+        assert as_set(spread_join(big, small, ["k"], ["id"], hot), ["id", "label"]) == as_set(big.join(small, ["k"]), ["id", "label"])
+    w = CadetWarehouse.from_source(spark, small_dir)
+    w.hot_cadets = [("HOT",)]
+    assert "Union" not in w.attendance._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_dedup_is_order_independent(spark):
     df = events(spark)
     a = dedup_by_order(df, ["k"], [F.col("v").desc(), F.col("id").asc()])
