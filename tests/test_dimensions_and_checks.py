@@ -6,7 +6,9 @@ from datetime import date, datetime, timedelta
 
 from drillyard import jobs
 from drillyard.operators.quality import check_foreign_key, check_not_null, check_unique, check_widths, violation_count
+from drillyard.operators.scan import dense_index
 from drillyard.plans import gold, reports
+from drillyard.plans.warehouse import CadetWarehouse
 from drillyard.sources.feeds import FEEDS
 
 
@@ -46,6 +48,14 @@ def test_certificate_facts_and_rank_counts(spark):
     assert {tuple(r) for r in reports.unit_rank_counts(held, cadets).collect()} == {("1 Bn", None, 3, 2), (None, "Alpha", 1, 1)}
 
 
+def test_cadets_are_numbered_by_their_ids_alone(spark, small_dir, monkeypatch):
+    sorted_columns = []
+    monkeypatch.setattr(gold, "dense_index", lambda df, *a: sorted_columns.append(df.columns) or dense_index(df, *a))
+    cadets = CadetWarehouse.from_source(spark, small_dir).dim_cadet.orderBy("dli_number").select("cadet_id").collect()
+    assert sorted_columns == [["dli_number"]]
+    assert [r[0] for r in cadets] == list(range(1, len(cadets) + 1))
+
+
 def test_checks_find_what_breaks_a_rule(spark):
     parent = spark.createDataFrame([(1,), (2,)], "id long")
     child = spark.createDataFrame([(1, "a"), (3, "abc"), (3, "ab"), (None, None)], "id long, name string")
