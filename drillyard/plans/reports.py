@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drillyard.operators.joins import skew_split_join
-from drillyard.operators.metrics import rounded_ratio, share
+from drillyard.operators.metrics import distinct_days, rounded_ratio, share
 from drillyard.operators.scan import next_value, running
 from drillyard.plans import rules
 from drillyard.plans.gold import current_rank, is_active
@@ -46,7 +46,7 @@ def cadet_year_attendance_percentage(attendance: DataFrame) -> DataFrame:
     """Per cadet and year: distinct parade days, Present and Absent marks and
     Present marks per parade day as a percentage (two decimals, uncapped)."""
     agg = attendance.groupBy("dli_number", F.year("parade_date").alias("year")).agg(
-        F.count_distinct("parade_date").alias("total_parades"),
+        distinct_days("parade_date").alias("total_parades"),
         F.count_if(_present()).alias("present_count"),
         F.count_if(_absent()).alias("absent_count"),
     )

@@ -56,6 +56,21 @@ def test_cadets_are_numbered_by_their_ids_alone(spark, small_dir, monkeypatch):
     assert [r[0] for r in cadets] == list(range(1, len(cadets) + 1))
 
 
+def test_marks_are_numbered_before_they_meet_their_cadets(spark, monkeypatch):
+    sorted_columns = []
+    monkeypatch.setattr(gold, "dense_index", lambda df, *a: sorted_columns.append(df.columns) or dense_index(df, *a))
+    day = date(2024, 5, 6)
+    marks = [("M3", "C1", day, "Present", "Yes", "No"), ("M1", "C9", day, "Absent", "No", "Yes"), ("M2", "C1", day, "Absent", "No", "No")]
+    attendance = spark.createDataFrame(marks, "attendance_id string, dli_number string, parade_date date, attendance_status string, late string, excused string")
+    cadets = spark.createDataFrame([("C1", 7)], "dli_number string, cadet_id long")
+    for hot in ([], [("C1",)]):
+        facts = gold.build_fct_attendance(attendance, cadets, datetime(2027, 1, 1), hot).drop("created_date", "parade_date")
+        assert sorted(tuple(r) for r in facts.collect()) == [
+            (1, "C9", None, 20240506, "Absent", 0, 1), (2, "C1", 7, 20240506, "Absent", 0, 0), (3, "C1", 7, 20240506, "Present", 1, 0),
+        ]
+    assert all("cadet_id" not in columns for columns in sorted_columns)
+
+
 def test_checks_find_what_breaks_a_rule(spark):
     parent = spark.createDataFrame([(1,), (2,)], "id long")
     child = spark.createDataFrame([(1, "a"), (3, "abc"), (3, "ab"), (None, None)], "id long, name string")

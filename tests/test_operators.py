@@ -2,6 +2,7 @@
 that include a heavy key, NULL keys, ties and single-row groups."""
 
 import random
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Window
@@ -11,6 +12,7 @@ from drillyard.operators.dedup import dedup_by_order
 from drillyard.operators.graph import connected_components
 from drillyard.operators.grading import percent_rank_desc
 from drillyard.operators.joins import join_known, skew_split_join, spread_join
+from drillyard.operators.metrics import distinct_days
 from drillyard.operators.scan import dense_index, next_value, running
 from drillyard.plans.warehouse import CadetWarehouse
 
@@ -152,3 +154,13 @@ def test_join_known_equals_left_join(spark):
     left = spark.createDataFrame([("a", 1), (None, 2), ("b", None), ("c", 3)], "k string, n int")
     right = spark.createDataFrame([("a", 1, "x"), ("b", None, "y"), (None, 2, "z")], "k string, n int, v string")
     assert as_set(join_known(left, right, "k", "n"), ["k", "n", "v"]) == as_set(left.join(right, ["k", "n"], "left"), ["k", "n", "v"])
+
+
+def test_distinct_days_are_counted_with_one_shuffle(spark, capsys):
+    days = [date(2024, 1, 1), date(2024, 1, 1), date(2024, 3, 4), date(2024, 12, 31), None]
+    rows = [("C1", d) for d in days] + [("C2", date(2023, 1, 1) + timedelta(days=i)) for i in range(365)] + [("C3", None)]
+    counted = spark.createDataFrame(rows, "cadet string, day date").groupBy("cadet").agg(distinct_days("day").alias("n"))
+    capsys.readouterr()
+    counted.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert {tuple(r) for r in counted.collect()} == {("C1", 3), ("C2", 365), ("C3", 0)}
