@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drillyard.operators.joins import skew_split_join
+from drillyard.operators.joins import more_tasks, skew_split_join
 from drillyard.operators.metrics import distinct_days, rounded_ratio, share
 from drillyard.operators.scan import next_value, running
 from drillyard.plans import rules
@@ -121,8 +121,11 @@ def absence_streaks(attendance: DataFrame) -> DataFrame:
 def attendance_percentage_anomalies(attendance: DataFrame) -> DataFrame:
     """Cadet-years with more Present rows than distinct parade days, with the
     exact percentage and the busiest day's number of marks."""
-    days = attendance.groupBy("dli_number", "parade_date").agg(
-        F.count(F.lit(1)).alias("__marks"), F.count_if(_present()).alias("__present")
+    # Nearly every mark has a day of its own, so adding up before the shuffle would only fill memory.
+    marks = attendance.select("dli_number", "parade_date", _present().alias("__is_present"))
+    dealt = marks.repartition(*more_tasks(marks, marks.count()), "dli_number", "parade_date")
+    days = dealt.groupBy("dli_number", "parade_date").agg(
+        F.count(F.lit(1)).alias("__marks"), F.count_if("__is_present").alias("__present")
     )
     years = days.groupBy("dli_number", F.year("parade_date").alias("year")).agg(
         F.count(F.lit(1)).alias("total_parades"),

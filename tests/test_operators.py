@@ -2,12 +2,14 @@
 that include a heavy key, NULL keys, ties and single-row groups."""
 
 import random
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from drillyard.operators import joins
 from drillyard.operators.dedup import dedup_by_order
 from drillyard.operators.graph import connected_components
 from drillyard.operators.grading import percent_rank_desc
@@ -97,6 +99,23 @@ def test_spread_join_equals_plain_join_in_one_pass(spark, small_dir):
     assert "Union" not in w.attendance._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_tasks_of_large_shuffles_follow_the_rows(spark, monkeypatch):
+    big, small = events(spark), spark.createDataFrame([("HOT", "h"), ("K1", "a")], "k string, label string")
+    rows, order = big.count(), [F.col("v").desc(), F.col("id").asc()]
+    monkeypatch.setattr(joins, "TASK_ROWS", rows // 40)
+
+    def tasks(df):
+        return {int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", df._jdf.queryExecution().executedPlan().toString())}
+
+    for hot in ([], [("HOT",)]):
+        joined = spread_join(big, small, ["k"], ["id"], hot, rows)
+        assert tasks(joined) == {40}
+        assert as_set(joined, ["id", "label"]) == as_set(big.join(small, ["k"]), ["id", "label"])
+    best = dedup_by_order(big, ["k"], order, [], rows)
+    assert tasks(best) == {40}
+    assert as_set(best, ["k", "id"]) == as_set(dedup_by_order(big, ["k"], order), ["k", "id"])
+
+
 def test_dedup_is_order_independent(spark):
     df = events(spark)
     a = dedup_by_order(df, ["k"], [F.col("v").desc(), F.col("id").asc()])
