@@ -103,6 +103,7 @@ def unbeaten(candidates: DataFrame) -> DataFrame:
     Of the candidates alike in four merits only the best in the fifth can be left, whatever
     their number. Each task then finds its own unbeaten profiles, and only these meet. There
     are never more than combinations of ranks, certificates, camps and days."""
+    candidates = save_table(candidates, "award_candidates")  # read twice
     profiles = candidates.groupBy(*MERITS).agg((F.max("present_share") * 10_000).cast("long").alias("share"))
     local = profiles.select("share", *MERITS).mapInPandas(_unbeaten, "share long, present_days long, certificates long, camps long, rank_level int")
     best = save_table(local.coalesce(1).mapInPandas(_unbeaten, local.schema), "unbeaten")

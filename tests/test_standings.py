@@ -55,6 +55,9 @@ def test_unbeaten_candidates_equal_comparing_all_pairs(spark):
     found = standings.unbeaten(candidates.repartition(5)).collect()
     assert sorted(tuple(r) for r in found) == sorted(r for r in rows if r[0] in best)
     assert standings.unbeaten(candidates.limit(0)).collect() == []
+    # What the candidates are made from is not computed again for the result.
+    merged = standings.unbeaten(candidates.dropDuplicates(["dli_number"]))
+    assert "Aggregate" not in merged._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_published_groups_are_never_small(spark):
